@@ -6,3 +6,11 @@ read the raw tables under ``base_dir`` and return the result DataFrame.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the library's own functions to Python workers by value, so pandas UDFs
+# and grouped-map functions work on executors that do not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

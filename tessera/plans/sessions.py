@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timeparse import epoch_calendar
-from tessera.operators.ordering import level_index
+from tessera.operators.encoding import label_encode
 from tessera.operators.profiling import column_profile, missing_report, value_counts
 from tessera.sources.tables import read_table
 
@@ -148,7 +148,7 @@ def session_json_keys(spark: SparkSession, base: str) -> DataFrame:
         allv = allv.unionByName(p)
     keyed = spark.sql(
         """
-        SELECT column, is_obj, k.key AS key, k.value AS value
+        SELECT column, is_obj, k.key AS key, k.value AS val
         FROM (SELECT column, v, coalesce(schema_of_variant(v) LIKE 'OBJECT%', false) AS is_obj
               FROM {t})
         LEFT JOIN LATERAL variant_explode_outer(CASE WHEN is_obj THEN v END) k
@@ -159,9 +159,9 @@ def session_json_keys(spark: SparkSession, base: str) -> DataFrame:
     top = keyed.filter(F.col("key").isNotNull())
     nested = spark.sql(
         """
-        SELECT column, concat(key, '.', n.key) AS key_path
-        FROM {t}, LATERAL variant_explode(value) n
-        WHERE schema_of_variant(value) LIKE 'OBJECT%'
+        SELECT p.column, concat(p.key, '.', n.key) AS key_path
+        FROM {t} p, LATERAL variant_explode(p.val) n
+        WHERE schema_of_variant(p.val) LIKE 'OBJECT%'
         """,
         t=top,
     )
@@ -343,15 +343,6 @@ def encoding_plan(spark: SparkSession, base: str, max_one_hot: int = 15) -> Data
     )
 
 
-def label_encode(df: DataFrame, col: str, fit_on: DataFrame | None = None, name: str | None = None) -> DataFrame:
-    """Index from 0 in byte order of the fitted levels; null and unseen get the level count."""
-    fit_on = fit_on if fit_on is not None else df
-    levels = level_index(fit_on, col, "_code")
-    n_levels = levels.agg(F.count(F.lit(1)).cast("int").alias("_nlev"))
-    out = df.join(levels, col, "left").crossJoin(F.broadcast(n_levels))
-    return out.withColumn(name or f"{col}_code", F.coalesce("_code", "_nlev")).drop("_code", "_nlev")
-
-
 def session_level_codes(spark: SparkSession, base: str) -> DataFrame:
     """Label codes of browser, country and channel, fitted over train and test together."""
     flat = flatten_sessions(sessions(spark, base), ["session_id", "channel_grouping"]).select(
