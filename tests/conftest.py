@@ -7,9 +7,6 @@ from tessera.session import local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SF_DIR = os.path.join(DATA_ROOT, "sf0.01")
-ODD_DIR = os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd") if not os.path.isdir(
-    os.path.join(DATA_ROOT, "odd")
-) else os.path.join(DATA_ROOT, "odd")
 
 
 @pytest.fixture(scope="session")
