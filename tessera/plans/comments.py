@@ -140,14 +140,16 @@ COMMENT_FIELD_VALUE_COUNTS_SQL = " UNION ALL ".join(
 
 # ------------------------------------------------------------- sentiment
 
-def sentiment_columns(body: str = "body") -> tuple:
-    """(polarity, subjectivity) of a text from the lexicon, with negation.
+def sentiment_columns(tokens: str = "_tokens") -> tuple:
+    """(polarity, subjectivity) from a token array column, with negation.
 
     Tokens are lower-cased runs of letters.  A lexicon word right after a
     negator has its polarity multiplied by -0.5.  Both scores are the mean
-    over lexicon words, and 0 when the text has none.
+    over lexicon words, and 0 when the text has none.  The tokens must be a
+    column, not an expression: the lambda reads the previous token, and an
+    expression there would be re-evaluated for every element.
     """
-    toks = letter_runs(body)
+    toks = F.col(tokens)
     pol = map_literal(POLARITY)
     subj = map_literal({w: (1.0 if w in STRONG_WORDS else 0.5) for w in POLARITY})
     hits = F.filter(
@@ -170,8 +172,13 @@ def sentiment_columns(body: str = "body") -> tuple:
 
 
 def with_sentiment(df: DataFrame, body: str = "body") -> DataFrame:
-    polarity, subjectivity = sentiment_columns(body)
-    return df.withColumn("polarity", polarity).withColumn("subjectivity", subjectivity)
+    polarity, subjectivity = sentiment_columns("_tokens")
+    return (
+        df.withColumn("_tokens", letter_runs(body))
+        .withColumn("polarity", polarity)
+        .withColumn("subjectivity", subjectivity)
+        .drop("_tokens")
+    )
 
 
 def comment_sentiment(spark: SparkSession, base: str) -> DataFrame:
