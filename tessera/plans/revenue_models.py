@@ -64,9 +64,21 @@ def session_matrix(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]
     return out.cache(), names
 
 
-def _gbt(depth: int, rounds: int, step: float = 0.05, label: str = "target") -> GBTRegressor:
+LEAF_SHARE = 8
+
+
+def _gbt(depth: int, rounds: int, step: float = 0.05, label: str = "target", min_rows: int = 20) -> GBTRegressor:
+    """Boosted regressor whose leaves hold at least ``min_rows`` sessions.
+
+    Revenue is rare, so small leaves fit noise; callers pass a leaf size
+    proportional to the training rows.
+    """
     return GBTRegressor(labelCol=label, featuresCol="features", maxDepth=depth, maxIter=rounds, stepSize=step,
-                        seed=42, maxBins=64, minInstancesPerNode=20, subsamplingRate=0.8)
+                        seed=42, maxBins=64, minInstancesPerNode=min_rows)
+
+
+def leaf_size(rows: DataFrame) -> int:
+    return max(20, rows.count() // LEAF_SHARE)
 
 
 def _train(spark: SparkSession, base: str):
@@ -78,7 +90,7 @@ def revenue_iteration_loss(spark: SparkSession, base: str, rounds: int = 50) ->
     """Training and validation RMSE after each boosting round (validation: 20% of visitors)."""
     m, names, train = _train(spark, base)
     fit_rows, valid = train.filter(~F.col("holdout")), train.filter(F.col("holdout"))
-    model = _gbt(5, rounds, label="target").fit(fit_rows)
+    model = _gbt(5, rounds, label="target", min_rows=leaf_size(fit_rows)).fit(fit_rows)
     tr = _eval_each(model, fit_rows)
     va = _eval_each(model, valid)
     return spark.createDataFrame([(i + 1, tr[i], va[i]) for i in range(rounds)],
@@ -92,7 +104,8 @@ def _eval_each(model, df: DataFrame) -> list[float]:
 
 def _importance_model(spark: SparkSession, base: str):
     m, names, train = _train(spark, base)
-    model = _gbt(5, 50).fit(train.filter(~F.col("holdout")))
+    fit_rows = train.filter(~F.col("holdout"))
+    model = _gbt(5, 50, min_rows=leaf_size(fit_rows)).fit(fit_rows)
     return m, names, train, model
 
 
@@ -136,10 +149,11 @@ def revenue_grid_search(spark: SparkSession, base: str) -> DataFrame:
     """
     m, names, train = _train(spark, base)
     train = train.cache()
+    min_rows = max(20, leaf_size(train) * 2 // 3)
 
     def run(args):
         depth, fold = args
-        model = _gbt(depth, max(GRID_ROUNDS)).fit(train.filter(F.col("fold3") != fold))
+        model = _gbt(depth, max(GRID_ROUNDS), min_rows=min_rows).fit(train.filter(F.col("fold3") != fold))
         curve = _eval_each(model, train.filter(F.col("fold3") == fold))
         return depth, fold, {r: curve[r - 1] for r in GRID_ROUNDS}
 
@@ -152,7 +166,7 @@ def revenue_grid_search(spark: SparkSession, base: str) -> DataFrame:
             fr = [x[2][r] for x in sorted(res, key=lambda x: x[1]) if x[0] == d]
             rows.append((d, r, fr, sum(fr) / len(fr)))
     best = min(rows, key=lambda x: (x[3], x[0], x[1]))
-    _gbt(best[0], best[1]).fit(train)
+    _gbt(best[0], best[1], min_rows=leaf_size(train)).fit(train)
     return spark.createDataFrame([(d, r, fr, mr, (d, r) == (best[0], best[1])) for d, r, fr, mr in rows],
                                  "max_depth int, max_iter int, fold_rmse array<double>, mean_rmse double, best boolean")
 
@@ -160,9 +174,10 @@ def revenue_grid_search(spark: SparkSession, base: str) -> DataFrame:
 def blended_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Unweighted mean of a shallow boosted model, a deeper one and a forest, per test session."""
     m, names, train = _train(spark, base)
-    members = [_gbt(3, 50), _gbt(5, 30),
+    leaf = leaf_size(train)
+    members = [_gbt(3, 50, min_rows=leaf), _gbt(5, 30, min_rows=leaf),
                RandomForestRegressor(labelCol="target", featuresCol="features", numTrees=30, maxDepth=6, seed=42,
-                                     maxBins=64)]
+                                     maxBins=64, minInstancesPerNode=leaf)]
     with ThreadPoolExecutor(max_workers=len(members)) as pool:
         models = list(pool.map(lambda est: est.fit(train), members))
     test = m.filter(F.col("split") == "test").dropDuplicates(["session_id"]).select("session_id", "features")
@@ -182,7 +197,7 @@ def visitor_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
     """
     m, names, train = _train(spark, base)
     fit_rows = train.filter(~F.col("holdout"))
-    model = _gbt(5, 40, step=0.1, label="revenue").fit(fit_rows)
+    model = _gbt(5, 40, step=0.1, label="revenue", min_rows=leaf_size(fit_rows)).fit(fit_rows)
 
     def per_visitor(rows: DataFrame) -> DataFrame:
         p = model.transform(rows).withColumn("p", F.greatest(F.col("prediction"), F.lit(0.0)))
