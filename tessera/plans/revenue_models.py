@@ -15,6 +15,8 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +124,7 @@ def revenue_feature_importance(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_partial_dependence(spark: SparkSession, base: str, points: int = 10) -> DataFrame:
     """Mean prediction as page views sweep a grid from their 5th to 95th percentile."""
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
 
     m, names, train, model = _importance_model(spark, base)
     slot = names.index("totals_pageviews_num")
@@ -192,15 +194,31 @@ def blended_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
 def visitor_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Predict session revenue, clip at 0, and give ln of the per-visitor sum for every test visitor.
 
-    Reports the RMSE on 20% of training visitors held out from the fit,
-    saves the model and writes the forecast CSV to the shared scratch folder.
+    The session regressor is a hurdle model: a boosted classifier gives the
+    probability p that a session buys, and a boosted regressor fitted on
+    buying sessions gives the amount A.  The session prediction is A^p - 1,
+    whose logarithm is close to p ln A, the estimate that minimises squared
+    error on the log scale the forecast is judged on.  Reports the RMSE
+    on 20% of training visitors held out from the fit, saves both models and
+    writes the forecast CSV to the shared scratch folder.
     """
     m, names, train = _train(spark, base)
-    fit_rows = train.filter(~F.col("holdout"))
-    model = _gbt(5, 40, step=0.1, label="revenue", min_rows=leaf_size(fit_rows)).fit(fit_rows)
+    fit_rows = train.filter(~F.col("holdout")).withColumn("buys", (F.col("revenue") > 0).cast("double")).cache()
+    leaf = leaf_size(fit_rows)
+    buyer = (
+        GBTClassifier(labelCol="buys", featuresCol="features", maxDepth=3, maxIter=40, stepSize=0.1, seed=42,
+                      maxBins=64, minInstancesPerNode=max(5, leaf // 4))
+        .setProbabilityCol("_pb").setRawPredictionCol("_rb").setPredictionCol("_yb")
+        .fit(fit_rows)
+    )
+    buyers = fit_rows.filter(F.col("revenue") > 0)
+    amount = _gbt(3, 30, step=0.1, label="revenue", min_rows=max(5, buyers.count() // 10)).fit(buyers)
 
     def per_visitor(rows: DataFrame) -> DataFrame:
-        p = model.transform(rows).withColumn("p", F.greatest(F.col("prediction"), F.lit(0.0)))
+        scored = amount.transform(buyer.transform(rows))
+        prob = vector_to_array("_pb")[1]
+        amt = F.greatest(F.col("prediction"), F.lit(1.0))
+        p = scored.withColumn("p", F.greatest(F.exp(prob * F.ln(amt)) - 1.0, F.lit(0.0)))
         return p.groupBy("full_visitor_id").agg(F.sum("p").alias("s")).select(
             "full_visitor_id", F.when(F.col("s") > 0, F.ln("s")).otherwise(F.lit(0.0)).alias("predicted_log_revenue")
         )
@@ -212,9 +230,13 @@ def visitor_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
         F.sqrt(F.avg(F.col("log_revenue") ** 2)).alias("rmse_zero"),
     ).first()
     log.info("visitor revenue: held-out RMSE %s (predicting 0: %s)", err["rmse"], err["rmse_zero"])
-    out = per_visitor(m.filter(F.col("split") == "test")).cache()
+    test_visitors = m.filter(F.col("split") == "test").select("full_visitor_id").distinct()
+    out = test_visitors.join(per_visitor(m.filter(F.col("split") == "test")), "full_visitor_id", "left").select(
+        "full_visitor_id", F.coalesce("predicted_log_revenue", F.lit(0.0)).alias("predicted_log_revenue")
+    ).cache()
     out_dir = scratch_path(spark, "visitor_revenue_forecast")
-    model.write().overwrite().save(os.path.join(out_dir, "model"))
+    buyer.write().overwrite().save(os.path.join(out_dir, "buyer_model"))
+    amount.write().overwrite().save(os.path.join(out_dir, "amount_model"))
     out.write.option("header", True).csv(os.path.join(out_dir, "submission"))
     spark.createDataFrame([(json.dumps({"holdout_rmse": err["rmse"], "zero_rmse": err["rmse_zero"]}),)],
                           "value string").write.text(os.path.join(out_dir, "metrics"))

@@ -107,7 +107,7 @@ def authorship_mlp(spark: SparkSession, base: str) -> DataFrame:
     lab = StringIndexer(inputCol="author", outputCol="label", stringOrderType="alphabetAsc").fit(
         df.filter(F.col("author").isNotNull()))
     train = lab.transform(df.filter(F.col("author").isNotNull() & ~F.col("holdout")))
-    mlp = MultilayerPerceptronClassifier(layers=[d + 1, 50, 300, 3], maxIter=200, seed=42, blockSize=64)
+    mlp = MultilayerPerceptronClassifier(layers=[d + 1, 50, 300, 3], maxIter=50, seed=42, blockSize=64)
     model = mlp.fit(train)
     return _class_probs(model.transform(df.filter(F.col("author").isNull()))).select("id", "p_ava", "p_bex", "p_cor")
 
@@ -160,21 +160,42 @@ def latent_semantic_components(spark: SparkSession, base: str, k: int = 20) -> D
         "id", "component", "singular_value", F.coalesce("coordinate", F.lit(0.0)).alias("coordinate"))
 
 
+REG_GRID = [0.3, 1.0, 3.0, 10.0]
+
+
+def _pick_logistic(train: DataFrame, label: str) -> LogisticRegression:
+    """L2 logistic regression whose strength is chosen on a seeded inner split of ``train``."""
+    inner = train.withColumn("_inner", splits.key_fraction("doc_id", 7) < 0.25)
+    fit, check = inner.filter(~F.col("_inner")), inner.filter(F.col("_inner"))
+    best = None
+    for reg in REG_GRID:
+        est = LogisticRegression(labelCol=label, featuresCol="features", regParam=reg, maxIter=50)
+        p1 = vector_to_array("probability")[1]
+        pt = F.when(F.col(label) == 1, p1).otherwise(1 - p1)
+        loss = est.fit(fit).transform(check).agg(-F.avg(F.ln(F.greatest(pt, F.lit(1e-15))))).first()[0]
+        if best is None or loss < best[0]:
+            best = (loss, reg)
+    return LogisticRegression(labelCol=label, featuresCol="features", regParam=best[1], maxIter=50,
+                              probabilityCol=f"_p_{label}", rawPredictionCol=f"_r_{label}",
+                              predictionCol=f"_y_{label}")
+
+
 def quality_toxic_multilabel(spark: SparkSession, base: str) -> DataFrame:
-    """Independent logistic models of the quality and toxic labels over shared TF-IDF features."""
+    """Independent logistic models of the quality and toxic labels over shared TF-IDF features.
+
+    The labels may co-occur, so each gets its own binary model and the two
+    probabilities need not sum to one.
+    """
     docs = read_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labels = read_table(spark, base, "labels")
     feats = Pipeline(stages=text_pipeline_stages(min_df=3.0)).fit(docs).transform(docs).select("doc_id", "features")
     feats = feats.cache()
     lab = feats.join(labels, "doc_id").withColumn("holdout", splits.key_fraction("doc_id", 42) < 0.2)
-    train = lab.filter(~F.col("holdout"))
-    unlabelled = feats.join(labels, "doc_id", "left_anti")
-    out = unlabelled
+    out = feats.join(labels, "doc_id", "left_anti")
     for name in ["quality", "toxic"]:
-        m = LogisticRegression(labelCol=name, featuresCol="features", regParam=0.1, maxIter=50,
-                               probabilityCol=f"_p_{name}", rawPredictionCol=f"_r_{name}",
-                               predictionCol=f"_y_{name}").fit(train.withColumn(name, F.col(name).cast("double")))
-        out = m.transform(out).withColumn(f"p_{name}", vector_to_array(f"_p_{name}")[1])
+        train = lab.filter(~F.col("holdout") & F.col(name).isNotNull()).withColumn(name, F.col(name).cast("double"))
+        model = _pick_logistic(train, name).fit(train)
+        out = model.transform(out).withColumn(f"p_{name}", vector_to_array(f"_p_{name}")[1])
     return out.select("doc_id", "p_quality", "p_toxic")
 
 
