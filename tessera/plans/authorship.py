@@ -352,3 +352,61 @@ def dictionary_counts(spark: SparkSession, base: str, min_texts: int = 2) -> Dat
     return docs.select("id").join(counts, "id", "left").select(
         "id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["n_us", "n_gb", "n_unlisted"]]
     )
+
+
+_STOP_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
+_DUCK_WORDS = "regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]+')"
+
+AUTHORSHIP_TOKENS_SQL = f"""
+SELECT id, string_split_regex(text, '[^\\p{{L}}\\p{{N}}_]') AS raw_tokens, {_DUCK_WORDS} AS words FROM authorship
+"""
+
+OPINION_WORD_COUNTS_SQL = f"""
+WITH w AS (SELECT id, text, list_distinct(list_filter(string_split_regex(
+  regexp_replace(lower(text), '[^\\p{{L}}\\p{{N}}\\s]', '', 'g'), '\\s+'), lambda x: x <> '')) AS w FROM authorship)
+SELECT id,
+  CASE WHEN text IS NULL THEN 0 ELSE len(list_filter(w, lambda x: x IN ({", ".join(f"'{x}'" for x in POSITIVE)}))) END::INTEGER AS n_positive,
+  CASE WHEN text IS NULL THEN 0 ELSE len(list_filter(w, lambda x: x IN ({", ".join(f"'{x}'" for x in NEGATIVE)}))) END::INTEGER AS n_negative
+FROM w
+"""
+
+NORMALIZED_TEXT_SQL = f"""
+SELECT id, CASE WHEN text IS NOT NULL THEN array_to_string(list_transform(
+  list_filter({_DUCK_WORDS}, lambda w: w NOT IN ({_STOP_SQL})),
+  lambda w: CASE WHEN ends_with(w, 'ing') AND length(w) - 3 >= 3 THEN substr(w, 1, length(w) - 3)
+                 WHEN ends_with(w, 'ed') AND length(w) - 2 >= 3 THEN substr(w, 1, length(w) - 2)
+                 WHEN ends_with(w, 's') AND length(w) - 1 >= 3 THEN substr(w, 1, length(w) - 1)
+                 ELSE w END), ' ') END AS clean_text
+FROM authorship
+"""
+
+STYLE_FEATURES_SQL = f"""
+WITH t AS (SELECT id, coalesce(text, '') AS t FROM authorship),
+p AS (SELECT id, t, list_filter(string_split_regex(t, '\\s+'), lambda x: x <> '') AS w,
+      list_filter(string_split_regex(t, '[.!?]+'), lambda s: trim(s) <> '') AS s FROM t)
+SELECT id, length(t)::INTEGER AS n_chars, len(w)::INTEGER AS n_words, len(list_distinct(w))::INTEGER AS n_unique_words,
+  len(list_distinct(list_filter(string_split(t, ''), lambda c: c <> '' AND contains('!"#$%&''()*+,-./:;<=>?@[\\]^_`{{|}}~', c))))::INTEGER AS n_punct,
+  len(list_distinct(list_filter(w, lambda x: x IN ({_STOP_SQL}))))::INTEGER AS n_stopwords,
+  CASE WHEN len(s) > 0 THEN list_sum(list_transform(s, lambda x: len(list_filter(string_split_regex(x, '\\s+'), lambda y: y <> ''))))::DOUBLE / len(s) ELSE 0.0 END AS mean_sentence_words
+FROM p
+"""
+
+EMBEDDING_LOOKUP_SQL = f"""
+WITH v AS ({VOCABULARY_INDEX_SQL}),
+d AS (SELECT len(embedding) AS d FROM embeddings WHERE embedding IS NOT NULL ORDER BY vec_id LIMIT 1),
+e AS (SELECT vec_id, list_transform(embedding, lambda x: x::DOUBLE) AS vec FROM embeddings, d
+      WHERE embedding IS NOT NULL AND len(embedding) = d.d)
+SELECT v.term, v.term_id, e.vec IS NOT NULL AS known,
+       coalesce(e.vec, list_transform(range(d.d), lambda i: 0.0::DOUBLE)) AS vector
+FROM v LEFT JOIN e ON e.vec_id = v.term_id, d
+"""
+
+PADDED_SEQUENCES_SQL = f"""
+WITH v AS (SELECT term, row_number() OVER (ORDER BY count(*) DESC, term) AS term_id
+           FROM (SELECT unnest({_DUCK_VOCAB_TOKENS}) AS term FROM authorship WHERE author IS NOT NULL) GROUP BY term),
+t AS (SELECT id, unnest({_DUCK_VOCAB_TOKENS}) AS term, unnest(range(len({_DUCK_VOCAB_TOKENS}))) AS pos FROM authorship),
+s AS (SELECT id, list(term_id::INTEGER ORDER BY pos) AS ids FROM t JOIN v USING (term) GROUP BY id),
+a AS (SELECT authorship.id, coalesce(s.ids, []::INTEGER[]) AS ids FROM authorship LEFT JOIN s USING (id)),
+k AS (SELECT id, CASE WHEN len(ids) > 70 THEN ids[len(ids) - 69:] ELSE ids END AS kept FROM a)
+SELECT id, list_concat(list_transform(range(70 - len(kept)), lambda i: 0::INTEGER), kept) AS seq FROM k
+"""

@@ -568,3 +568,31 @@ def income_emi_hexbin(spark: SparkSession, base: str, gridsize: int = 30) -> Dat
         F.first(F.col("x0") + F.col("ci") * F.col("sx")).alias("center_income"),
         F.first(F.col("y0") + F.col("cj") * F.col("sy")).alias("center_emi"),
     ).select("center_income", "center_emi", "n")
+
+
+LOAN_BINARY_CODES_SQL = """
+WITH l AS (SELECT v, row_number() OVER (ORDER BY v) AS ordinal FROM (SELECT DISTINCT source AS v FROM loans WHERE source IS NOT NULL)),
+w AS (SELECT length(bin((SELECT count(*) FROM l)))::INTEGER AS width),
+c AS (SELECT id, source, coalesce(l.ordinal, 0)::INTEGER AS ordinal FROM loans LEFT JOIN l ON loans.source = l.v)
+SELECT id, source, ordinal,
+       list_transform(range(width), lambda i: substr(lpad(bin(ordinal), width, '0'), i + 1, 1)::INTEGER) AS bits
+FROM c, w
+"""
+
+CUTOFF_CLASSIFICATION_REPORT_SQL = _ROC_SQL + """
+, cut AS (SELECT threshold FROM roc WHERE threshold IS NOT NULL ORDER BY abs(tpr - (1 - fpr)), threshold DESC LIMIT 1),
+p AS (SELECT approved AS y, (monthly_income >= (SELECT threshold FROM cut))::INTEGER AS yhat
+      FROM loans WHERE approved IS NOT NULL AND monthly_income IS NOT NULL),
+cm AS (SELECT count(*) FILTER (WHERE y = 1 AND yhat = 1) AS tp, count(*) FILTER (WHERE y = 0 AND yhat = 0) AS tn,
+             count(*) FILTER (WHERE y = 0 AND yhat = 1) AS fp, count(*) FILTER (WHERE y = 1 AND yhat = 0) AS fn FROM p),
+m AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+             coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0,
+             tp + fn AS s1, tn + fp AS s0 FROM cm),
+f AS (SELECT *, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0,
+             s0 + s1 AS n FROM m)
+SELECT '0' AS class, p0 AS precision, r0 AS recall, f0 AS f1, s0::BIGINT AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, coalesce((tp + tn) / nullif(n, 0), 0), n FROM f
+UNION ALL SELECT 'weighted', coalesce((p0 * s0 + p1 * s1) / nullif(n, 0), 0), coalesce((r0 * s0 + r1 * s1) / nullif(n, 0), 0),
+  coalesce((f0 * s0 + f1 * s1) / nullif(n, 0), 0), n FROM f
+"""
