@@ -4,6 +4,11 @@ A window with no partition key runs in one task.  These helpers
 range-partition the rows on the order, number or accumulate within each
 range, and add the totals of the preceding ranges.  Those totals form one
 row per partition, so broadcasting them is safe at any data size.
+
+Range bounds are sampled from the input, and the input order after a
+shuffle is not fixed, so two evaluations could split the ranges
+differently.  The locally numbered rows are therefore checkpointed once to
+the shared scratch folder, and sizes and rows are both read from that copy.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import scratch_dir
+
 
 def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
     n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
@@ -23,9 +30,10 @@ def global_row_number(
     df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row in the total ``order``."""
+    scratch_dir(df.sparkSession)
     local = _ranged(df, order, partitions).withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
+    ).checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
@@ -42,7 +50,8 @@ def global_cumsum(
     """Add ``cum_<v>`` = running sum of each value column in the total ``order``."""
     ranged = _ranged(df, order, partitions)
     w = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select("*", *[F.sum(v).over(w).alias(f"_c_{v}") for v in values])
+    scratch_dir(df.sparkSession)
+    local = ranged.select("*", *[F.sum(v).over(w).alias(f"_c_{v}") for v in values]).checkpoint()
     sizes = local.groupBy("_part").agg(*[F.sum(v).alias(f"_s_{v}") for v in values])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -81,3 +81,21 @@ ODD = os.path.join(DATA_ROOT, "odd")
 def test_queries_run_on_odd_rows(spark, fn):
     """The odd tables hold nulls, repeated rows and repeated keys."""
     assert fn(spark, ODD).count() >= 0
+
+
+def test_global_row_number_is_consistent_after_shuffles(spark):
+    from tessera.operators.ordering import global_row_number
+
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(13).groupBy("k").count()
+    numbered = global_row_number(df, [F.col("k")], "pos").collect()
+    assert sorted(r["pos"] for r in numbered) == list(range(1, 5001))
+    assert all(r["pos"] == r["k"] + 1 for r in numbered)
+
+
+def test_search_ranks_follow_tier_then_score(spark, sf_dir):
+    from pyspark.sql import Window
+
+    r = catalog.rank_search_results(spark, sf_dir)
+    w = Window.partitionBy("query_id").orderBy(
+        F.when(F.col("tier") == "strict", 0).otherwise(1), F.col("score").desc(), "product_id")
+    assert r.withColumn("expect", F.row_number().over(w)).filter(F.col("expect") != F.col("rank")).count() == 0
