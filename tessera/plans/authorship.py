@@ -44,7 +44,10 @@ def tfidf(docs: DataFrame, key: str, text: str, min_df: float = 0.01) -> DataFra
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).crossJoin(F.broadcast(n_docs)).filter(
         F.col("df") >= F.col("N") * min_df
     )
-    raw = tf.join(df, "term").withColumn(
+    # At most 1 / min_df times the mean distinct terms per document survive
+    # the df floor, so the kept-term table is small by construction and is
+    # broadcast; a term present in every document then causes no skew.
+    raw = tf.join(F.broadcast(df), "term").withColumn(
         "raw", (1 + F.ln("tf")) * (1 + F.ln(F.col("N") / F.col("df")))
     )
     norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("raw") ** 2)).alias("_norm"))
