@@ -198,7 +198,7 @@ def visitor_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
     probability p that a session buys, and a boosted regressor fitted on
     buying sessions gives the amount A.  The session prediction is A^p - 1,
     whose logarithm is close to p ln A, the estimate that minimises squared
-    error on the log scale the forecast is judged on.  Reports the RMSE
+    error on the log scale the forecast is evaluated on.  Reports the RMSE
     on 20% of training visitors held out from the fit, saves both models and
     writes the forecast CSV to the shared scratch folder.
     """
