@@ -174,3 +174,45 @@ def anova_f(long: DataFrame, feature: str, value: str, label: str) -> DataFrame:
         "p_value",
         F.when(F.col("f_stat").isNotNull(), f_pvalue("f_stat", F.col("k") - 1, F.col("n") - F.col("k"))),
     )
+
+
+def kernel_density(values: DataFrame, col: str, points: int = 50) -> DataFrame:
+    """Gaussian kernel density on an even grid from min to max, Scott's bandwidth s * n^(-1/5).
+
+    The grid is a fixed number of points, so broadcasting it is safe; each
+    grid point's sum over values is a partial aggregate.
+    """
+    x = values.select(F.col(col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+    st = x.agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"), F.min("_x").alias("_lo"),
+               F.max("_x").alias("_hi")).withColumn("_h", F.col("_s") * F.pow(F.col("_n"), -0.2))
+    grid = values.sparkSession.range(points).select(F.col("id").cast("int").alias("grid_index")).crossJoin(F.broadcast(st))
+    grid = grid.withColumn(
+        "_g", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("grid_index") / (points - 1)
+    ).select("grid_index", "_g", "_n", "_h")
+    z = (F.col("_g") - F.col("_x")) / F.col("_h")
+    phi = F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
+    return x.crossJoin(F.broadcast(grid)).groupBy("grid_index").agg(
+        F.first("_g").alias("x"), (F.sum(phi) / (F.first("_n") * F.first("_h"))).alias("density")
+    )
+
+
+def hexbin(df: DataFrame, x: str, y: str, gridsize: int = 30) -> DataFrame:
+    """Point counts per hexagonal cell; each point goes to the nearer centre of two offset lattices."""
+    pts = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    b = pts.agg(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1"))
+    sx = F.greatest((F.col("x1") - F.col("x0")) / gridsize, F.lit(1e-12))
+    sy = F.greatest((F.col("y1") - F.col("y0")) / gridsize, F.lit(1e-12)) * math.sqrt(3)
+    uv = pts.crossJoin(F.broadcast(b)).select(
+        ((F.col(x) - F.col("x0")) / sx).alias("u"), ((F.col(y) - F.col("y0")) / sy).alias("v"),
+        "x0", "y0", sx.alias("sx"), sy.alias("sy"),
+    )
+    i1, j1 = F.round("u"), F.round("v")
+    i2, j2 = F.floor("u") + 0.5, F.floor("v") + 0.5
+    first = ((F.col("u") - i1) ** 2 + 3 * (F.col("v") - j1) ** 2) <= ((F.col("u") - i2) ** 2 + 3 * (F.col("v") - j2) ** 2)
+    cells = uv.select(F.when(first, i1).otherwise(i2).alias("ci"), F.when(first, j1).otherwise(j2).alias("cj"),
+                      "x0", "y0", "sx", "sy")
+    return cells.groupBy("ci", "cj").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first(F.col("x0") + F.col("ci") * F.col("sx")).alias(f"center_{x}"),
+        F.first(F.col("y0") + F.col("cj") * F.col("sy")).alias(f"center_{y}"),
+    ).drop("ci", "cj")

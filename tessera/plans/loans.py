@@ -514,20 +514,9 @@ FROM loans WHERE approved IS NOT NULL AND monthly_income IS NOT NULL GROUP BY AL
 
 
 def income_density(spark: SparkSession, base: str, points: int = 50) -> DataFrame:
-    """Gaussian kernel density of log income on an even grid, Scott's bandwidth."""
+    """Gaussian kernel density of log monthly income on a fifty-point grid, Scott's bandwidth."""
     x = loans(spark, base).filter(F.col("monthly_income") > 0).select(F.ln("monthly_income").alias("x"))
-    st = x.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"), F.min("x").alias("lo"),
-               F.max("x").alias("hi")).withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2))
-    grid = spark.range(points).select(F.col("id").cast("int").alias("grid_index")).crossJoin(F.broadcast(st))
-    grid = grid.withColumn(
-        "g", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("grid_index") / (points - 1)
-    ).select("grid_index", "g", "n", "h")
-    z = (F.col("g") - F.col("x")) / F.col("h")
-    phi = F.exp(-0.5 * z * z) / np.sqrt(2 * np.pi)
-    pairs = x.crossJoin(F.broadcast(grid))
-    return pairs.groupBy("grid_index").agg(
-        F.first("g").alias("x"), (F.sum(phi) / (F.first("n") * F.first("h"))).alias("density")
-    )
+    return stats.kernel_density(x, "x", points)
 
 
 INCOME_DENSITY_SQL = """
@@ -540,34 +529,9 @@ FROM g, v GROUP BY grid_index, gx, n, h
 
 
 def income_emi_hexbin(spark: SparkSession, base: str, gridsize: int = 30) -> DataFrame:
-    """Point counts of monthly income against EMI per hexagonal cell.
-
-    Cells tile the data range with ``gridsize`` hexagons across; each point
-    goes to the nearer centre of two offset rectangular lattices.
-    """
-    df = loans(spark, base).filter(F.col("monthly_income").isNotNull() & F.col("emi").isNotNull())
-    b = df.agg(F.min("monthly_income").alias("x0"), F.max("monthly_income").alias("x1"),
-               F.min("emi").alias("y0"), F.max("emi").alias("y1"))
-    sx = F.greatest((F.col("x1") - F.col("x0")) / gridsize, F.lit(1e-12))
-    sy = F.greatest((F.col("y1") - F.col("y0")) / gridsize, F.lit(1e-12)) * np.sqrt(3)
-    pts = df.crossJoin(F.broadcast(b)).select(
-        ((F.col("monthly_income") - F.col("x0")) / sx).alias("u"),
-        ((F.col("emi") - F.col("y0")) / sy).alias("v"), "x0", "y0", sx.alias("sx"), sy.alias("sy"),
-    )
-    i1, j1 = F.round("u"), F.round("v")
-    i2, j2 = F.floor("u") + 0.5, F.floor("v") + 0.5
-    d1 = (F.col("u") - i1) ** 2 + 3 * (F.col("v") - j1) ** 2
-    d2 = (F.col("u") - i2) ** 2 + 3 * (F.col("v") - j2) ** 2
-    first = d1 <= d2
-    cells = pts.select(
-        F.when(first, i1).otherwise(i2).alias("ci"), F.when(first, j1).otherwise(j2).alias("cj"),
-        "x0", "y0", "sx", "sy",
-    )
-    return cells.groupBy("ci", "cj").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.first(F.col("x0") + F.col("ci") * F.col("sx")).alias("center_income"),
-        F.first(F.col("y0") + F.col("cj") * F.col("sy")).alias("center_emi"),
-    ).select("center_income", "center_emi", "n")
+    """Point counts of monthly income against EMI per hexagonal cell, ``gridsize`` cells across."""
+    cells = stats.hexbin(loans(spark, base), "monthly_income", "emi", gridsize)
+    return cells.select(F.col("center_monthly_income").alias("center_income"), "center_emi", "n")
 
 
 LOAN_BINARY_CODES_SQL = """
