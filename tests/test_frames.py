@@ -96,3 +96,37 @@ def test_readers_drop_bad_rows_and_parse_lines(spark):
     lines = spark.createDataFrame([("7,a,b,c,z",), ("x,a,z",)], "value string")
     fixed = io.repair_delimited(lines, 1, 1).collect()
     assert [(r.id, r.fields) for r in fixed] == [(7, ["7", "a b c", "z"])]
+
+
+def test_model_helpers_on_planted_signal(spark):
+    import random
+
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.regression import GBTRegressor
+
+    from tessera.models.training import (
+        BoostedMulticlass, cross_validate, feature_importance, iteration_metrics, partial_dependence)
+
+    rng = random.Random(3)
+    rows = []
+    # Made-up rows for the test: the class is set by the first feature, the second is noise.
+    for i in range(300):
+        x = rng.uniform(0, 3)
+        rows.append((i, Vectors.dense([x, rng.random()]), ["a", "b", "c"][min(int(x), 2)], 2.0 * x))
+    df = spark.createDataFrame(rows, ["id", "features", "cls", "y"])
+    mc = BoostedMulticlass(["a", "b", "c"], label="cls", maxIter=10, maxDepth=2, seed=1).fit(df)
+    probs = mc.transform(df, "id").collect()
+    assert all(abs(r.p_a + r.p_b + r.p_c - 1) < 1e-9 for r in probs)
+    right = sum(max(("a", r.p_a), ("b", r.p_b), ("c", r.p_c), key=lambda t: t[1])[0] == rows[r.id][2] for r in probs)
+    assert right / len(probs) > 0.8
+    reg = GBTRegressor(labelCol="y", maxIter=10, maxDepth=2, seed=1).fit(df)
+    imp = feature_importance(spark, reg, ["signal", "noise"]).collect()
+    assert imp[0].feature == "signal" and abs(sum(r.importance for r in imp) - 1) < 1e-9
+    pd_ = sorted(partial_dependence(reg, df, 0, [0.5, 2.5]).collect())
+    assert pd_[1].mean_prediction > pd_[0].mean_prediction
+    loss = iteration_metrics(spark, reg, df, "y").orderBy("round").collect()
+    assert len(loss) == 10 and loss[-1].value < loss[0].value
+    folds = df.withColumn("fold", (F.col("id") % 3).cast("int"))
+    cv = cross_validate(lambda: GBTRegressor(labelCol="y", maxIter=5, maxDepth=2, seed=1), folds, "fold", 3,
+                        lambda p: p.agg(F.sqrt(F.avg((F.col("y") - F.col("prediction")) ** 2))).first()[0]).collect()
+    assert len(cv) == 3 and all(r.score < 1.0 for r in cv)
