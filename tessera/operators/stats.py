@@ -216,3 +216,19 @@ def hexbin(df: DataFrame, x: str, y: str, gridsize: int = 30) -> DataFrame:
         F.first(F.col("x0") + F.col("ci") * F.col("sx")).alias(f"center_{x}"),
         F.first(F.col("y0") + F.col("cj") * F.col("sy")).alias(f"center_{y}"),
     ).drop("ci", "cj")
+
+
+def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
+    """Per group: n, interpolated quartiles, whiskers at the furthest values within 1.5 IQR, outliers."""
+    vals = df.select(by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    q = exact_quantiles(vals, by, "_v", [0.25, 0.5, 0.75]).select(
+        by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    iqr = F.col("q3") - F.col("q1")
+    j = vals.join(q, by)
+    agg = j.groupBy(by, "n", "q1", "median", "q3").agg(
+        F.min(F.when(F.col("_v") >= F.col("q1") - 1.5 * iqr, F.col("_v"))).alias("whisker_low"),
+        F.max(F.when(F.col("_v") <= F.col("q3") + 1.5 * iqr, F.col("_v"))).alias("whisker_high"),
+    )
+    out = j.join(agg.select(by, "whisker_low", "whisker_high"), by).groupBy(by).agg(
+        F.count_if((F.col("_v") < F.col("whisker_low")) | (F.col("_v") > F.col("whisker_high"))).alias("n_outliers"))
+    return agg.join(out, by)

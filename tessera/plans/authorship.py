@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import NON_WORD_CHAR, STOP_WORDS, WORD_CHAR, raw_pieces, whitespace_tokens, word_runs
+from tessera.functions.text import STOP_WORDS, raw_pieces, whitespace_tokens, word_runs
 from tessera.operators.ordering import global_row_number
 from tessera.plans.comments import POLARITY
 from tessera.sources.tables import read_table

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import encoding, evaluation, splits, stats
-from tessera.operators.profiling import top_value, value_counts
+from tessera.operators.profiling import column_summary, profile_table
 from tessera.sources.tables import SCHEMAS, read_table
 
 LOAN_COLUMNS = [f.strip().split(" ")[0] for f in SCHEMAS["loans"].split(",")]
@@ -233,28 +233,8 @@ FROM loans
 # -------------------------------------------------------------- profiles
 
 def loan_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Per column: kind, distinct, missing, zeros, top text value and constant/unique flags."""
-    df = loans(spark, base)
-    counts = value_counts(df, LOAN_COLUMNS)
-    kinds = spark.createDataFrame(
-        [(c, "numeric" if c in NUMERIC else "text") for c in LOAN_COLUMNS], "column string, kind string"
-    )
-    per = counts.join(F.broadcast(kinds), "column").groupBy("column", "kind").agg(
-        F.count_if(F.col("value").isNotNull()).alias("n_distinct"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_missing"),
-        F.coalesce(
-            F.sum(F.when((F.col("kind") == "numeric") & (F.col("value").try_cast("double") == 0), F.col("n"))),
-            F.lit(0),
-        ).alias("n_zeros"),
-        F.sum("n").alias("n_rows"),
-    )
-    tops = top_value(counts.join(F.broadcast(kinds.filter(F.col("kind") == "text")), "column"))
-    return per.join(tops, "column", "left").select(
-        "column", "kind", "n_distinct", F.col("n_missing").cast("long"), F.col("n_zeros").cast("long"),
-        "top_value", "top_count",
-        (F.col("n_distinct") <= 1).alias("constant"),
-        (F.col("n_distinct") == F.col("n_rows")).alias("unique"),
-    )
+    """Per column: kind, distinct, missing values, zeros, top text value and constant/unique flags."""
+    return profile_table(loans(spark, base))
 
 
 def _profile_sql() -> str:
@@ -285,18 +265,7 @@ SUMMARY_COLUMNS = ["employer_category2", "monthly_income", "existing_emi", "loan
 
 def loan_summary_stats(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of every numeric column."""
-    df = loans(spark, base).select(*[F.col(c).cast("double").alias(c) for c in SUMMARY_COLUMNS])
-    long = df.unpivot([], SUMMARY_COLUMNS, "column", "value")
-    moments = long.groupBy("column").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-    )
-    qs = stats.exact_quantiles(long, "column", "value", [0.25, 0.5, 0.75]).drop("n")
-    return moments.join(qs, "column", "left").select(
-        "column", "n", "mean", "std", "min",
-        F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "max",
-    )
+    return column_summary(loans(spark, base), SUMMARY_COLUMNS)
 
 
 LOAN_SUMMARY_STATS_SQL = " UNION ALL ".join(
