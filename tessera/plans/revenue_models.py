@@ -66,7 +66,7 @@ def session_matrix(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]
     return out.cache(), names
 
 
-LEAF_SHARE = 8
+LEAF_SHARE = 6
 
 
 def _gbt(depth: int, rounds: int, step: float = 0.05, label: str = "target", min_rows: int = 20) -> GBTRegressor:
