@@ -10,11 +10,13 @@ place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import count
+from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -27,28 +29,73 @@ from tokenizers import Tokenizer
 from tessera.llm.common import map_batches, saved
 from tessera.sources.tables import read_table
 
-#: Words whose ids a task remembers; it starts afresh when there are more.
+#: With so many words known, a task forgets each further one after its batch.
 _REMEMBERED = 400_000
 
 
 class WordEncoder:
     """Token ids of texts, each word encoded once.
 
-    For tokenizers whose tokens never reach over white space and drop it. Ids
-    are little-endian unsigned 32-bit numbers.
+    For tokenizers that drop white space and part letters from the punctuation
+    after them. Ids are little-endian unsigned 32-bit numbers.
     """
 
     def __init__(self, model: str):
         self.tokenizer, self.known = Tokenizer.from_str(model), {}
+        form = json.loads(model)
+        suffix = form["model"].get("end_of_word_suffix")
+        self.lower = '"Lowercase"' in json.dumps(form.get("normalizer"))
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        known = self.known if len(self.known) < _REMEMBERED else {}
-        new = list(set().union(*split).difference(known))
-        for word, ids in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(ids.ids, "<u4").tobytes()
-        self.known = known
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        before = len(self.known)
+        self._learn(set().union(*split).difference(self.known))
+        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if before > _REMEMBERED:  # the first words seen are the frequent ones
+            for word in list(islice(reversed(self.known), len(self.known) - before)):
+                del self.known[word]
+        return out
+
+    def _learn(self, new: set[bytes]) -> None:
+        known, plain, marked, other = self.known, set(), [], set()
+        for word in new:
+            core = word.rstrip(b".,;:!?")
+            if core.decode().isalpha():
+                tail = word[len(core) :]
+                core = core.lower() if self.lower else core
+                plain.add(core)
+                if core != word:
+                    marked.append((word, core, tail))
+                if tail:
+                    other.add(tail)
+            else:
+                other.add(word)
+        # Words of letters are encoded together: each ends with the only token that can end a word.
+        letters = list(plain.difference(known))
+        for i in range(0, len(letters), 2000):
+            some = letters[i : i + 2000]
+            ids = np.array(self._ids([b" ".join(some)])[0], "<u4")
+            ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                known.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends))))
+            else:  # a letter that turns into several characters in lower case
+                other.update(some)
+        rest = list(other.difference(known))
+        known.update(zip(rest, (np.array(ids, "<u4").tobytes() for ids in self._ids(rest))))
+        known.update((word, known[core] + (known[tail] if tail else b"")) for word, core, tail in marked)
+
+    def _ids(self, texts: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return WordEncoder(model)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -65,7 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_i
 
     def build():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = WordEncoder(model.value)
+        encoder = _encoder(model.value)
 
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
             for i in range(0, batch.num_rows, 500):
