@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import map_batches, saved
 from tessera.sources.tables import read_table
 
-_LINES = "doc bigint, id bigint, line int, leaf bigint, exact bigint, segments array<bigint>"
+_LINES = "doc bigint, id bigint, line int, leaf bigint, exact bigint, segments array<int>"
 _VARIABLE = re.compile(rb"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*")
 
 
@@ -39,7 +39,8 @@ def line_paths(text: str | None, leading: int, segments: int, least: int) -> Ite
         cuts = [len(rest) * i // n for i in range(n + 1)] if n else []
         yield (
             number, _hash(b"%d %s" % (len(words), b" ".join(words[:leading]))), _hash(b" ".join(words)),
-            [_hash(b" ".join(rest[a:b])) for a, b in zip(cuts, cuts[1:])],
+            # Only segments of one leaf are compared, so 32 bits tell them apart.
+            [_hash(b" ".join(rest[a:b])) >> 32 for a, b in zip(cuts, cuts[1:])],
         )
 
 
@@ -72,12 +73,10 @@ def template_lines(
     lines = saved(map_batches(docs.select(_row_digest(id_col, text_col).alias("doc"), F.col(id_col).cast("long").alias("id"), F.col(text_col)), build, _LINES), "lines")
 
     # Most leaves have too few lines for a recurring template and end here.
-    variants = lines.groupBy("leaf", "exact").agg(F.first("segments").alias("segments"), F.count(F.lit(1)).alias("n"))
-    leaves = variants.groupBy("leaf").agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("n")).where(F.col("n") >= min_documents)
-    parts = (
-        variants.join(leaves.where("variants > 1").select("leaf"), "leaf", "left_semi")
-        .select("leaf", "exact", F.posexplode("segments").alias("at", "segment"))
-    )
+    leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents).select("leaf")
+    lines = saved(lines.join(leaves, "leaf", "left_semi"), "shared-lines")
+    variants = lines.groupBy("leaf", "exact").agg(F.first("segments").alias("segments"))
+    parts = variants.select("leaf", "exact", F.posexplode("segments").alias("at", "segment"))
     recurring = parts.groupBy("leaf", "at", "segment").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
     general = (
         parts.join(recurring, ["leaf", "at", "segment"], "left")
@@ -88,7 +87,7 @@ def template_lines(
         .where(F.col("same") >= similar).select("leaf", "exact", F.xxhash64("leaf", "constant").alias("general"))
     )
     named = (
-        lines.drop("segments").join(leaves.select("leaf"), "leaf", "left_semi").join(general, ["leaf", "exact"], "left")
+        lines.join(general, ["leaf", "exact"], "left")
         .select("doc", "id", "line", F.coalesce("general", F.xxhash64("leaf", "exact")).alias("template"))
     )
     spread = (
