@@ -124,5 +124,5 @@ def document_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_recurring(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """``docs`` without recurring lines, all columns as they were."""
-    return drop_template_lines(docs)
+    """``docs`` without recurring lines; ``n_chars`` follows the new text."""
+    return drop_template_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
