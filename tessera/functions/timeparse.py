@@ -29,7 +29,7 @@ def parse_epoch_text(c: str | Column) -> Column:
 def epoch_day(c: str | Column) -> Column:
     """Days since 1970-01-01 of an epoch second, floored (UTC)."""
     e = _col(c)
-    return ((e - F.pmod(e, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).try_cast("int")
+    return (F.try_subtract(e, F.pmod(e, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).try_cast("int")
 
 
 def epoch_date(c: str | Column) -> Column:
@@ -68,7 +68,7 @@ MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 
 # Wall-clock formats of the click data, tried in order:
 #   yyyy-MM-dd HH:mm:ss | yyyy-MM-ddTHH:mm:ss | dd MMM yyyy hh:mm a
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)$"
 _DMY = r"^(\d{2}) ([A-Za-z]{3}) (\d{4}) (\d{2}):(\d{2}) ([AaPp][Mm])$"
 
 

@@ -22,8 +22,9 @@ from tessera.session import scratch_dir
 
 
 def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Without a number the shuffle settings decide, so ranges stay small as the data grows.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return ranged.withColumn("_part", F.spark_partition_id())
 
 
 def global_row_number(

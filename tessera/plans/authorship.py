@@ -214,9 +214,9 @@ def embedding_table(vocab: DataFrame, emb: DataFrame) -> DataFrame:
     )
     vecs = emb.filter(F.col("embedding").isNotNull()).crossJoin(F.broadcast(first)).filter(
         F.size("embedding") == F.col("_d")
-    ).select(F.col("vec_id").cast("int").alias("term_id"),
+    ).select(F.col("vec_id").alias("_vec_id"),
              F.transform("embedding", lambda x: x.cast("double")).alias("_vec"))
-    out = vocab.select("term", "term_id").join(vecs, "term_id", "left").crossJoin(F.broadcast(first))
+    out = vocab.select("term", "term_id").join(vecs, F.col("term_id").cast("bigint") == F.col("_vec_id"), "left").crossJoin(F.broadcast(first))
     return out.select(
         "term", "term_id", F.col("_vec").isNotNull().alias("known"),
         F.coalesce(F.col("_vec"), F.array_repeat(F.lit(0.0), F.col("_d"))).alias("vector"),

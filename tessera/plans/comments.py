@@ -102,7 +102,7 @@ def comment_overview(spark: SparkSession, base: str) -> DataFrame:
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
         F.avg("score").alias("mean_score"),
-        F.count_if(parse_epoch_text("created_utc").isNull()).alias("n_bad_epoch"),
+        F.count_if(~F.trim("created_utc").rlike(r"^-?[0-9]+$")).alias("n_bad_epoch"),
     )
 
 

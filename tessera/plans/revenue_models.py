@@ -39,8 +39,10 @@ CALENDAR = ["weekday", "day", "month", "hour", "minute", "second"]
 def session_matrix(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
     """(session_id, full_visitor_id, split, revenue, target, features) for every session."""
     raw = S.sessions(spark, base)
-    flat = raw.select("session_id", "full_visitor_id", "split", "channel_grouping", "visit_number",
-                      *epoch_calendar("visit_start_time"), *S.flat_json_columns())
+    timed = raw.select("*", *epoch_calendar("visit_start_time", "_at_"))
+    calendar = [c for c in timed.columns if c.startswith("_at_")]
+    flat = S.flatten_sessions(timed, ["session_id", "full_visitor_id", "split", "channel_grouping", "visit_number", *calendar])
+    flat = flat.withColumnsRenamed({c: c.removeprefix("_at_") for c in calendar})
     flat = S.with_crosses(flat)
     flat = flat.withColumn("revenue", S.revenue_value("totals_transactionRevenue")).withColumn(
         "target", F.when(F.col("revenue") > 0, F.ln("revenue")).otherwise(F.lit(0.0))
@@ -66,23 +68,19 @@ def session_matrix(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]
     return out.cache(), names
 
 
-LEAF_SHARE = 6
+#: At one or two buyers in a hundred sessions, a leaf then holds a few of them.
+LEAF_SESSIONS = 200
 
 
-def _gbt(depth: int, rounds: int, step: float = 0.05, label: str = "target", min_rows: int = 20) -> GBTRegressor:
+def _gbt(depth: int, rounds: int, step: float = 0.05, label: str = "target", min_rows: int = LEAF_SESSIONS) -> GBTRegressor:
     """Boosted regressor whose leaves hold at least ``min_rows`` sessions.
 
-    Revenue is rare, so small leaves fit noise; callers pass a leaf size
-    proportional to the training rows.
+    Revenue is rare, so small leaves fit noise.
     """
     return GBTRegressor(labelCol=label, featuresCol="features", maxDepth=depth, maxIter=rounds, stepSize=step,
                         seed=42, maxBins=64, minInstancesPerNode=min_rows)
 
 
-def leaf_size(rows: DataFrame) -> int:
-    return max(20, rows.count() // LEAF_SHARE)
-
-
 def _train(spark: SparkSession, base: str):
     m, names = session_matrix(spark, base)
     return m, names, m.filter(F.col("split") == "train")
@@ -92,7 +90,7 @@ def revenue_iteration_loss(spark: SparkSession, base: str, rounds: int = 50) ->
     """Training and validation RMSE after each boosting round (validation: 20% of visitors)."""
     m, names, train = _train(spark, base)
     fit_rows, valid = train.filter(~F.col("holdout")), train.filter(F.col("holdout"))
-    model = _gbt(5, rounds, label="target", min_rows=leaf_size(fit_rows)).fit(fit_rows)
+    model = _gbt(5, rounds, label="target").fit(fit_rows)
     tr = _eval_each(model, fit_rows)
     va = _eval_each(model, valid)
     return spark.createDataFrame([(i + 1, tr[i], va[i]) for i in range(rounds)],
@@ -107,7 +105,7 @@ def _eval_each(model, df: DataFrame) -> list[float]:
 def _importance_model(spark: SparkSession, base: str):
     m, names, train = _train(spark, base)
     fit_rows = train.filter(~F.col("holdout"))
-    model = _gbt(5, 50, min_rows=leaf_size(fit_rows)).fit(fit_rows)
+    model = _gbt(5, 50).fit(fit_rows)
     return m, names, train, model
 
 
@@ -151,11 +149,10 @@ def revenue_grid_search(spark: SparkSession, base: str) -> DataFrame:
     """
     m, names, train = _train(spark, base)
     train = train.cache()
-    min_rows = max(20, leaf_size(train) * 2 // 3)
 
     def run(args):
         depth, fold = args
-        model = _gbt(depth, max(GRID_ROUNDS), min_rows=min_rows).fit(train.filter(F.col("fold3") != fold))
+        model = _gbt(depth, max(GRID_ROUNDS)).fit(train.filter(F.col("fold3") != fold))
         curve = _eval_each(model, train.filter(F.col("fold3") == fold))
         return depth, fold, {r: curve[r - 1] for r in GRID_ROUNDS}
 
@@ -168,7 +165,7 @@ def revenue_grid_search(spark: SparkSession, base: str) -> DataFrame:
             fr = [x[2][r] for x in sorted(res, key=lambda x: x[1]) if x[0] == d]
             rows.append((d, r, fr, sum(fr) / len(fr)))
     best = min(rows, key=lambda x: (x[3], x[0], x[1]))
-    _gbt(best[0], best[1], min_rows=leaf_size(train)).fit(train)
+    _gbt(best[0], best[1]).fit(train)
     return spark.createDataFrame([(d, r, fr, mr, (d, r) == (best[0], best[1])) for d, r, fr, mr in rows],
                                  "max_depth int, max_iter int, fold_rmse array<double>, mean_rmse double, best boolean")
 
@@ -176,10 +173,9 @@ def revenue_grid_search(spark: SparkSession, base: str) -> DataFrame:
 def blended_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Unweighted mean of a shallow boosted model, a deeper one and a forest, per test session."""
     m, names, train = _train(spark, base)
-    leaf = leaf_size(train)
-    members = [_gbt(3, 50, min_rows=leaf), _gbt(5, 30, min_rows=leaf),
+    members = [_gbt(3, 50), _gbt(5, 30),
                RandomForestRegressor(labelCol="target", featuresCol="features", numTrees=30, maxDepth=6, seed=42,
-                                     maxBins=64, minInstancesPerNode=leaf)]
+                                     maxBins=64, minInstancesPerNode=LEAF_SESSIONS)]
     with ThreadPoolExecutor(max_workers=len(members)) as pool:
         models = list(pool.map(lambda est: est.fit(train), members))
     test = m.filter(F.col("split") == "test").dropDuplicates(["session_id"]).select("session_id", "features")
@@ -204,15 +200,14 @@ def visitor_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
     """
     m, names, train = _train(spark, base)
     fit_rows = train.filter(~F.col("holdout")).withColumn("buys", (F.col("revenue") > 0).cast("double")).cache()
-    leaf = leaf_size(fit_rows)
     buyer = (
         GBTClassifier(labelCol="buys", featuresCol="features", maxDepth=3, maxIter=40, stepSize=0.1, seed=42,
-                      maxBins=64, minInstancesPerNode=max(5, leaf // 4))
+                      maxBins=64, minInstancesPerNode=LEAF_SESSIONS // 4)
         .setProbabilityCol("_pb").setRawPredictionCol("_rb").setPredictionCol("_yb")
         .fit(fit_rows)
     )
     buyers = fit_rows.filter(F.col("revenue") > 0)
-    amount = _gbt(3, 30, step=0.1, label="revenue", min_rows=max(5, buyers.count() // 10)).fit(buyers)
+    amount = _gbt(3, 30, step=0.1, label="revenue", min_rows=5).fit(buyers)
 
     def per_visitor(rows: DataFrame) -> DataFrame:
         scored = amount.transform(buyer.transform(rows))

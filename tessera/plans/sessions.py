@@ -50,25 +50,21 @@ def _struct_schema(col: str, keys: list[str]) -> str:
     return ", ".join(fields)
 
 
-def flat_json_columns() -> list[Column]:
-    """One text column per known key; each JSON column parsed exactly once."""
-    out: list[Column] = []
-    for col, prefix, keys in JSON_KEYS:
-        parsed = F.when(
-            F.ltrim(F.col(col)).startswith("{"), F.from_json(F.col(col), _struct_schema(col, keys))
-        )
-        out += [parsed[k].alias(f"{prefix}_{k}") for k in keys]
-        if col == "traffic_source":
-            out += [
-                parsed["adwordsClickInfo"][k].alias(f"trafficSource_adwordsClickInfo_{k}")
-                for k in AD_CLICK_KEYS
-            ]
-    return out
-
-
 def flatten_sessions(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The ``keep`` columns and one text column per known key; each JSON column is parsed once.
+
+    Text that is not one JSON object gives null for all its keys.
+    """
     keep = keep or ["session_id", "full_visitor_id", "split"]
-    return df.select(*keep, *flat_json_columns())
+    parsed, fields = [], []
+    for col, prefix, keys in JSON_KEYS:
+        whole = F.ltrim(F.col(col)).startswith("{") & F.rtrim(F.col(col)).endswith("}")
+        parsed.append(F.when(whole, F.from_json(F.col(col), _struct_schema(col, keys))).alias(f"_{col}"))
+        fields += [F.col(f"_{col}")[k].alias(f"{prefix}_{k}") for k in keys]
+        if col == "traffic_source":
+            ad = F.col(f"_{col}")["adwordsClickInfo"]
+            fields += [ad[k].alias(f"trafficSource_adwordsClickInfo_{k}") for k in AD_CLICK_KEYS]
+    return df.select(*keep, *parsed).select(*keep, *fields)
 
 
 def session_flatten(spark: SparkSession, base: str) -> DataFrame:
@@ -479,3 +475,19 @@ SESSION_CROSSES_SQL = (
     + ", ".join(f"{a} || '_' || {b} AS {n}" for n, a, b in CROSSES[1:])
     + " FROM g"
 )
+
+
+CROSS_PLACES = ("city", "continent", "country", "metro", "networkDomain", "region", "subContinent")
+CROSS_SIDES = ("device_browser", "device_deviceCategory", "device_operatingSystem", "trafficSource_source")
+
+
+def session_cross_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Every place of a session crossed with its browser, device, system and traffic source.
+
+    A cross is null when either value is.
+    """
+    flat = flatten_sessions(sessions(spark, base), ["session_id"])
+    return flat.select("session_id", *[
+        F.concat(f"geoNetwork_{place}", F.lit("_"), side).alias(f"geoNetwork_{place}_{side}")
+        for place in CROSS_PLACES for side in CROSS_SIDES
+    ])

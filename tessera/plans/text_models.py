@@ -1,7 +1,7 @@
 """Text models on MLlib: authorship classes, document labels, word vectors, LSA, clusters, topics.
 
 Texts are tokenised by ``RegexTokenizer`` into word runs, weighted by
-``CountVectorizer`` and ``IDF``, and fitted with distributed estimators.
+``HashingTF`` and ``IDF``, and fitted with distributed estimators.
 Holdouts are seeded hashes of the row key.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.clustering import KMeans, LDA
-from pyspark.ml.feature import CountVectorizer, IDF, RegexTokenizer, StopWordsRemover, StringIndexer, Word2Vec
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover, StringIndexer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.linalg import Vectors
 from pyspark.mllib.linalg.distributed import RowMatrix
@@ -33,10 +33,15 @@ log = logging.getLogger(__name__)
 CLASSES = ["ava", "bex", "cor"]
 
 
-def text_pipeline_stages(text: str = "text", min_df: float = 2.0) -> list:
+#: Hashed terms: wide enough that few share a column, and no list of terms to keep.
+TERM_COLUMNS = 1 << 18
+TOPIC_TERM_COLUMNS = 1 << 16
+
+
+def text_pipeline_stages(text: str = "text") -> list:
     return [
         RegexTokenizer(inputCol=text, outputCol="_tokens", pattern=WORD_CHAR + "+", gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="_tokens", outputCol="_tf", minDF=min_df),
+        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=TERM_COLUMNS),
         IDF(inputCol="_tf", outputCol="features"),
     ]
 
@@ -188,7 +193,7 @@ def quality_toxic_multilabel(spark: SparkSession, base: str) -> DataFrame:
     """
     docs = read_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labels = read_table(spark, base, "labels")
-    feats = Pipeline(stages=text_pipeline_stages(min_df=3.0)).fit(docs).transform(docs).select("doc_id", "features")
+    feats = Pipeline(stages=text_pipeline_stages()).fit(docs).transform(docs).select("doc_id", "features")
     feats = feats.cache()
     lab = feats.join(labels, "doc_id").withColumn("holdout", splits.key_fraction("doc_id", 42) < 0.2)
     out = feats.join(labels, "doc_id", "left_anti")
@@ -221,11 +226,13 @@ def product_topics(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     stages = [
         RegexTokenizer(inputCol="text", outputCol="_t", pattern=WORD_CHAR + "+", gaps=False),
         StopWordsRemover(inputCol="_t", outputCol="_s", stopWords=STOP_WORDS),
-        CountVectorizer(inputCol="_s", outputCol="features"),
+        HashingTF(inputCol="_s", outputCol="features", numFeatures=TOPIC_TERM_COLUMNS),
     ]
     counted = Pipeline(stages=stages).fit(texts).transform(texts)
-    lda = LDA(k=k, seed=42, maxIter=20, optimizer="online")
+    lda = LDA(k=k, seed=42, maxIter=20, optimizer="online", subsamplingRate=1.0)
     dist = lda.fit(counted).transform(counted).select("id", vector_to_array("topicDistribution").alias("d"))
+    # A product without any counted word says nothing: every topic is equally likely.
+    dist = dist.withColumn("d", F.when(F.array_max("d") > 0, F.col("d")).otherwise(F.array_repeat(F.lit(1.0 / k), k)))
     return dist.select(
         "id", (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"), F.array_max("d").alias("p_topic")
     )

@@ -27,6 +27,8 @@ def scratch_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     key = id(sc)
     if key not in _LOCAL_SCRATCH:
         path = tempfile.mkdtemp(prefix="tessera-")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",",
@@ -23,16 +24,16 @@ def read_delimited(spark: SparkSession, path: str, schema: str | None = None, se
 
 
 def read_csv_tolerant(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
-    """CSV with a header whose malformed rows are dropped.
+    """CSV with a header whose malformed lines are dropped.
 
-    Rows are read with a corrupt-record column and filtered on it, which
-    parses every field, so a bad row can never be counted as good.
+    Lines are read as text and parsed whole, so which columns are used later
+    never changes which lines count as well-formed. Blank lines are dropped too.
     """
-    df = (
-        spark.read.option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt").schema(schema + ", _corrupt string").csv(path)
-    )
-    return df.filter(F.col("_corrupt").isNull()).drop("_corrupt")
+    parsed = F.from_csv("value", schema + ", _corrupt string", {"sep": sep, "columnNameOfCorruptRecord": "_corrupt"})
+    names = StructType.fromDDL(schema).fieldNames()
+    lines = spark.read.text(path).filter((F.trim("value") != "") & (F.col("value") != sep.join(names)))
+    rows = lines.select(parsed.alias("row"), F.size(F.split("value", f"\\Q{sep}\\E", -1)).alias("fields"))
+    return rows.filter(F.col("row._corrupt").isNull() & (F.col("fields") >= len(names))).select(*[F.col("row")[n].alias(n) for n in names])
 
 
 def read_shards(spark: SparkSession, pattern: str, schema: str, sep: str = ",") -> DataFrame:
@@ -55,14 +56,14 @@ def repair_delimited(lines: DataFrame, n_head: int, n_tail: int, sep: str = ",",
     """Strip characters outside a whitelist, rejoin surplus middle fields, keep integer ids.
 
     A line with more fields than ``n_head + 1 + n_tail`` gets its middle
-    fields joined with spaces into one text field.
+    fields joined with spaces into one text field; one with fewer is dropped.
     """
     clean = F.split(F.regexp_replace(F.col("value"), keep, ""), sep)
     n = F.size(clean)
     head = F.slice(clean, 1, n_head)
     mid = F.array_join(F.slice(clean, n_head + 1, F.greatest(n - n_head - n_tail, F.lit(1))), " ")
     tail = F.slice(clean, F.greatest(n - n_tail + 1, F.lit(1)), n_tail)
-    rows = lines.select(F.concat(head, F.array(mid), tail).alias("f"))
+    rows = lines.filter(n > n_head + n_tail).select(F.concat(head, F.array(mid), tail).alias("f"))
     return rows.filter(F.trim(F.col("f")[0]).rlike(r"^[0-9]+$")).select(
         F.trim(F.col("f")[0]).cast("bigint").alias(id_col), F.col("f").alias("fields"))
 

@@ -80,6 +80,7 @@ def test_readers_drop_bad_rows_and_parse_lines(spark):
         f.write("id,amount\n1,2.5\n2,not-a-number\n3,4.0\n")
     good = io.read_csv_tolerant(spark, os.path.join(folder, "t.csv"), "id int, amount double")
     assert sorted(r.id for r in good.collect()) == [1, 3]
+    assert [r.id for r in good.select("id").orderBy("id").collect()] == [1, 3] and good.count() == 2
     with open(os.path.join(folder, "v.txt"), "w") as f:
         f.write("cat 0.1 0.2\ndog 0.3 0.4\n")
     vecs = {r.word: r.vector for r in io.read_word_vectors(spark, os.path.join(folder, "v.txt")).collect()}
@@ -93,7 +94,7 @@ def test_readers_drop_bad_rows_and_parse_lines(spark):
     j = io.jsonl_to_table(spark, os.path.join(folder, "j.json"), "author string, body string, score int",
                           ["author", "body"]).first()
     assert (j.author, j.body, j.score) == ("ab", "xy", 3)
-    lines = spark.createDataFrame([("7,a,b,c,z",), ("x,a,z",)], "value string")
+    lines = spark.createDataFrame([("7,a,b,c,z",), ("x,a,z",), ("8,z",)], "value string")
     fixed = io.repair_delimited(lines, 1, 1).collect()
     assert [(r.id, r.fields) for r in fixed] == [(7, ["7", "a b c", "z"])]
 
