@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -196,6 +196,66 @@ def kernel_density(values: DataFrame, col: str, points: int = 50) -> DataFrame:
     )
 
 
+def _finite(c: str) -> Column:
+    return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
+
+
+def _grid_point(low: str, high: str, index: str, points: int) -> Column:
+    return F.col(low) + (F.col(high) - F.col(low)) * F.col(index) / (points - 1)
+
+
+def grouped_density(df: DataFrame, col: str, by: str, points: int = 50) -> DataFrame:
+    """Gaussian kernel density of ``col`` within each group, on one even grid over the values of all groups.
+
+    A group's bandwidth is s * n^(-1/5).  Groups with fewer than two different values have no rows.
+    """
+    x = df.select(by, F.col(col).cast("double").alias("_x")).filter(_finite("_x"))
+    groups = x.groupBy(F.col(by).alias("_by")).agg(
+        F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
+    ).filter(F.col("_lo") < F.col("_hi")).select("_by", "_n", (F.col("_s") * F.pow("_n", F.lit(-0.2))).alias("_h"))
+    ends = x.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    grid = df.sparkSession.range(points).select(F.col("id").cast("int").alias("grid_index")).crossJoin(F.broadcast(ends))
+    grid = grid.select("grid_index", _grid_point("_lo", "_hi", "grid_index", points).alias("_g"))
+    z = (F.col("_g") - F.col("_x")) / F.col("_h")
+    sums = x.join(groups, F.col(by).eqNullSafe(F.col("_by"))).crossJoin(F.broadcast(grid)).groupBy(by, "grid_index").agg(
+        F.first("_g").alias(col),
+        (F.sum(F.exp(-0.5 * z * z)) / (math.sqrt(2 * math.pi) * F.first("_n") * F.first("_h"))).alias("density"),
+    )
+    return sums.withColumn("density", F.when(F.col("density") < 1e-300, 0.0).otherwise(F.col("density")))
+
+
+def plane_density(df: DataFrame, x: str, y: str, points: int = 50) -> DataFrame:
+    """Two-dimensional Gaussian kernel density on an even grid, with bandwidths s * n^(-1/6).
+
+    Each task multiplies the kernel weights of its rows and sends on one sum for each grid point.
+    """
+    rows = df.select(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).filter(_finite("_x") & _finite("_y"))
+    st = rows.agg(F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{name}{c}") for c in ["_x", "_y"]
+                                                  for name, f in [("s", F.stddev_samp), ("lo", F.min), ("hi", F.max)]]).first()
+    varied = st.n > 1 and st.lo_x < st.hi_x and st.lo_y < st.hi_y
+    width_x, width_y = (s * st.n ** (-1 / 6) if varied else 1.0 for s in (st.s_x, st.s_y))
+    grid_x, grid_y = (np.linspace(lo, hi, points) if varied else np.zeros(points) for lo, hi in [(st.lo_x, st.hi_x), (st.lo_y, st.hi_y)])
+
+    def sum_kernels(batches):
+        total = np.zeros((points, points))
+        for b in batches:
+            near_x = np.exp(-0.5 * ((grid_x - b["_x"].to_numpy()[:, None]) / width_x) ** 2)
+            near_y = np.exp(-0.5 * ((grid_y - b["_y"].to_numpy()[:, None]) / width_y) ** 2)
+            total += near_x.T @ near_y
+        yield pd.DataFrame({"x_index": np.repeat(np.arange(points), points), "y_index": np.tile(np.arange(points), points),
+                            "total": total.ravel()})
+
+    sums = rows.filter(F.lit(varied)).mapInPandas(sum_kernels, "x_index int, y_index int, total double")
+    density = F.sum("total") / (2 * math.pi * st.n * width_x * width_y) if varied else F.sum("total")
+    out = sums.filter(F.lit(varied)).groupBy("x_index", "y_index").agg(density.alias("density"))
+    ends = [F.lit(v).cast("double").alias(n) for n, v in [("_x0", st.lo_x), ("_x1", st.hi_x), ("_y0", st.lo_y), ("_y1", st.hi_y)]]
+    return out.select("*", *ends).select(
+        "x_index", "y_index", _grid_point("_x0", "_x1", "x_index", points).alias(x),
+        _grid_point("_y0", "_y1", "y_index", points).alias(y),
+        F.when(F.col("density") < 1e-300, 0.0).otherwise(F.col("density")).alias("density"),
+    )
+
+
 def hexbin(df: DataFrame, x: str, y: str, gridsize: int = 30) -> DataFrame:
     """Point counts per hexagonal cell; each point goes to the nearer centre of two offset lattices."""
     pts = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())

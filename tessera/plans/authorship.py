@@ -295,66 +295,33 @@ t AS (SELECT sum(k) AS n, count(*)::INTEGER AS n_classes FROM s)
 SELECT n::BIGINT AS n, n_classes, -sum(k * ln(k / n)) / n AS log_loss FROM s, t GROUP BY n, n_classes
 """
 
-# Spelling patterns of US and British English, and the tags of a small
-# context-free part-of-speech lookup.  Words are matched after lower-casing.
-US_PATTERNS = [r"^\p{L}+or$", r"^\p{L}+ize$", r"^\p{L}+yze$", r"^\p{L}+er$"]
-GB_PATTERNS = [r"^\p{L}+our$", r"^\p{L}+ise$", r"^\p{L}+yse$", r"^\p{L}+re$"]
-TAG_WORDS = {
-    "DET": "the a an this that these those every each some any no".split(),
-    "PRON": "i you he she it we they me him her us them my your his its our their".split(),
-    "ADP": "of in on at by for with from to into over under about after before".split(),
-    "CONJ": "and or but nor yet so because although while if".split(),
-    "AUX": "is am are was were be been being have has had do does did will would shall should can could may might must".split(),
-    "ADV": "not never very too also just only then there here now".split(),
-}
-TAG_SUFFIXES = [("ADV", "ly"), ("VERB", "ing"), ("VERB", "ed"), ("ADJ", "ous"), ("ADJ", "ful"), ("NOUN", "tion")]
-TAGS = list(TAG_WORDS) + ["ADJ", "VERB", "NOUN", "NUM"]
-
-
-def word_tag(w: Column) -> Column:
-    expr = None
-    for tag, words in TAG_WORDS.items():
-        expr = F.when(w.isin(*words), tag) if expr is None else expr.when(w.isin(*words), tag)
-    expr = expr.when(w.rlike(r"^\p{N}+$"), "NUM")
-    for tag, suf in TAG_SUFFIXES:
-        expr = expr.when(w.endswith(suf) & (F.length(w) > len(suf) + 2), tag)
-    return expr.otherwise("NOUN")
-
-
 def tag_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Per text, the count of each part-of-speech tag from a context-free word-to-tag lookup."""
-    docs = texts(spark, base)
-    toks = docs.select("id", F.explode(word_runs("text")).alias("w")).withColumn("tag", word_tag(F.col("w")))
-    counts = toks.groupBy("id").pivot("tag", TAGS).agg(F.count(F.lit(1)))
-    out = docs.select("id").join(counts, "id", "left")
-    return out.select("id", *[F.coalesce(F.col(t), F.lit(0)).cast("int").alias(f"n_{t.lower()}") for t in TAGS])
+    """Per text and part-of-speech tag, the words whose most used tag it is.
+
+    Words compare in lower case, and equal uses go to the smaller tag.  Words without a tag are not counted.
+    """
+    uses = read_table(spark, base, "word_tags").groupBy(F.lower("word").alias("term"), "tag").agg(F.sum("uses").alias("n"))
+    best = uses.groupBy("term").agg(F.min(F.struct((-F.col("n")).alias("n"), "tag"))["tag"].alias("tag"))
+    tf = term_frequencies(texts(spark, base), "id", word_runs("text"))
+    return tf.join(best, "term").groupBy("id", "tag").agg(F.sum("tf").alias("n_words"))
 
 
-def dictionary_counts(spark: SparkSession, base: str, min_texts: int = 2) -> DataFrame:
-    """Per text: tokens with US spellings, tokens with British spellings, tokens outside the word list.
+def dictionary_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per text: words of the US and of the British spelling dictionary, and words outside the English word list.
 
-    The word list is derived from the corpus itself: words used in at least
-    ``min_texts`` different texts.
+    Words compare in lower case, and a repeated entry counts once.
     """
     docs = texts(spark, base)
-    toks = docs.select("id", F.explode(word_runs("text")).alias("w"))
-    word_list = toks.distinct().groupBy("w").agg(F.count(F.lit(1)).alias("_docs")).filter(
-        F.col("_docs") >= min_texts
-    ).select("w", F.lit(True).alias("_listed"))
-    us = F.lit(False)
-    for p in US_PATTERNS:
-        us = us | F.col("w").rlike(p)
-    gb = F.lit(False)
-    for p in GB_PATTERNS:
-        gb = gb | F.col("w").rlike(p)
-    j = toks.join(word_list, "w", "left")
-    counts = j.groupBy("id").agg(
-        F.count_if(us).alias("n_us"), F.count_if(gb).alias("n_gb"),
-        F.count_if(F.col("_listed").isNull()).alias("n_unlisted"),
+    lists = read_table(spark, base, "dictionary_words").groupBy(F.lower("word").alias("term")).agg(
+        *[F.bool_or(F.col("word_list") == name).alias(name) for name in ["us", "gb", "english"]]
     )
-    return docs.select("id").join(counts, "id", "left").select(
-        "id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["n_us", "n_gb", "n_unlisted"]]
+    tf = term_frequencies(docs, "id", word_runs("text")).join(lists, "term", "left")
+    unlisted = ~F.coalesce("english", F.lit(False))
+    counts = tf.groupBy("id").agg(
+        *[F.sum(F.when(found, F.col("tf"))).alias(name)
+          for name, found in [("n_us", F.col("us")), ("n_gb", F.col("gb")), ("n_unlisted", unlisted)]]
     )
+    return docs.select("id").join(counts, "id", "left").na.fill(0, ["n_us", "n_gb", "n_unlisted"])
 
 
 _STOP_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
@@ -364,6 +331,22 @@ AUTHORSHIP_TOKENS_SQL = f"""
 SELECT id, string_split_regex(text, '[^\\p{{L}}\\p{{N}}_]') AS raw_tokens, {_DUCK_WORDS} AS words FROM authorship
 """
 
+TAG_COUNTS_SQL = f"""
+WITH u AS (SELECT lower(word) AS w, tag, sum(uses) AS n FROM word_tags GROUP BY ALL),
+b AS (SELECT w, tag FROM u QUALIFY row_number() OVER (PARTITION BY w ORDER BY n DESC, tag) = 1)
+SELECT id, tag, count(*) AS n_words FROM (SELECT id, unnest({_DUCK_WORDS}) AS w FROM authorship) JOIN b USING (w) GROUP BY ALL
+"""
+
+DICTIONARY_COUNTS_SQL = f"""
+WITH t AS (SELECT id, unnest({_DUCK_WORDS}) AS w FROM authorship),
+c AS (SELECT id, count(*) FILTER (w IN (SELECT lower(word) FROM dictionary_words WHERE word_list = 'us')) AS n_us,
+      count(*) FILTER (w IN (SELECT lower(word) FROM dictionary_words WHERE word_list = 'gb')) AS n_gb,
+      count(*) FILTER (w NOT IN (SELECT lower(word) FROM dictionary_words WHERE word_list = 'english')) AS n_unlisted
+      FROM t GROUP BY id)
+SELECT id, coalesce(n_us, 0) AS n_us, coalesce(n_gb, 0) AS n_gb, coalesce(n_unlisted, 0) AS n_unlisted
+FROM authorship LEFT JOIN c USING (id)
+"""
+
 OPINION_WORD_COUNTS_SQL = f"""
 WITH w AS (SELECT id, text, list_distinct(list_filter(string_split_regex(
   regexp_replace(lower(text), '[^\\p{{L}}\\p{{N}}\\s]', '', 'g'), '\\s+'), lambda x: x <> '')) AS w FROM authorship)

@@ -497,6 +497,16 @@ FROM g, v GROUP BY grid_index, gx, n, h
 """
 
 
+def loan_amount_density_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Kernel density of the loan amount within each source category, on one grid, to compare their shapes."""
+    return stats.grouped_density(loans(spark, base), "loan_amount", "source_category")
+
+
+def loan_amount_emi_density(spark: SparkSession, base: str) -> DataFrame:
+    """Where applications concentrate: two-dimensional kernel density of loan amount and EMI."""
+    return stats.plane_density(loans(spark, base), "loan_amount", "emi")
+
+
 def income_emi_hexbin(spark: SparkSession, base: str, gridsize: int = 30) -> DataFrame:
     """Point counts of monthly income against EMI per hexagonal cell, ``gridsize`` cells across."""
     cells = stats.hexbin(loans(spark, base), "monthly_income", "emi", gridsize)

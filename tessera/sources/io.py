@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",",
@@ -36,6 +36,25 @@ def read_csv_tolerant(spark: SparkSession, path: str, schema: str, sep: str = ",
     return rows.filter(F.col("row._corrupt").isNull() & (F.col("fields") >= len(names))).select(*[F.col("row")[n].alias(n) for n in names])
 
 
+def load_plain_lines(spark: SparkSession, path: str, schema: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the well-formed lines of text with a header, and the other lines as ``value``.
+
+    Quotes and backslashes are ordinary characters.  A line is well-formed when it has one field for each column and
+    every field of an integer column is empty or a whole number that fits it.  Empty fields are null.
+    """
+    columns = StructType.fromDDL(schema).fields
+    lines = spark.read.text(path).filter(F.col("value") != sep.join(c.name for c in columns))
+    lines = lines.withColumn("_f", F.split("value", f"\\Q{sep}\\E", -1))
+    good, values = F.size("_f") == len(columns), []
+    for i, c in enumerate(columns):
+        field = F.get("_f", F.lit(i))
+        typed = F.nullif(field, F.lit("")).try_cast(c.dataType)
+        if isinstance(c.dataType, IntegralType):
+            good = good & ((field == "") | (field.rlike(r"^-?[0-9]+\z") & typed.isNotNull()))
+        values.append(typed.alias(c.name))
+    return lines.filter(good).select(*values), lines.filter(~F.coalesce(good, F.lit(False))).select("value")
+
+
 def read_shards(spark: SparkSession, pattern: str, schema: str, sep: str = ",") -> DataFrame:
     """Numbered files, also in nested folders, as one table with each row's source file."""
     df = (spark.read.option("header", True).option("sep", sep).option("recursiveFileLookup", True)
@@ -58,14 +77,15 @@ def repair_delimited(lines: DataFrame, n_head: int, n_tail: int, sep: str = ",",
     A line with more fields than ``n_head + 1 + n_tail`` gets its middle
     fields joined with spaces into one text field; one with fewer is dropped.
     """
-    clean = F.split(F.regexp_replace(F.col("value"), keep, ""), sep)
+    clean = F.split(F.regexp_replace(F.col("value"), keep, ""), f"\\Q{sep}\\E", -1)
     n = F.size(clean)
     head = F.slice(clean, 1, n_head)
     mid = F.array_join(F.slice(clean, n_head + 1, F.greatest(n - n_head - n_tail, F.lit(1))), " ")
     tail = F.slice(clean, F.greatest(n - n_tail + 1, F.lit(1)), n_tail)
     rows = lines.filter(n > n_head + n_tail).select(F.concat(head, F.array(mid), tail).alias("f"))
-    return rows.filter(F.trim(F.col("f")[0]).rlike(r"^[0-9]+$")).select(
-        F.trim(F.col("f")[0]).cast("bigint").alias(id_col), F.col("f").alias("fields"))
+    key = F.trim(F.col("f")[0])
+    rows = rows.filter(key.rlike(r"^[+-]?[0-9]+$")).select(key.try_cast("bigint").alias(id_col), F.col("f").alias("fields"))
+    return rows.filter(F.col(id_col).isNotNull())
 
 
 def read_code_lookup(spark: SparkSession, path: str, sep: str = ":") -> DataFrame:

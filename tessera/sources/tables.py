@@ -41,6 +41,8 @@ SCHEMAS: dict[str, str] = {
     ),
     "citations": "pmid bigint, ref_list string",
     "authorship": "id string, text string, author string",
+    "dictionary_words": "entry_id bigint, word string, word_list string",
+    "word_tags": "entry_id bigint, word string, tag string, uses bigint",
     "loans": (
         "id string, gender string, dob string, lead_creation_date string, city_code string, "
         "city_category string, employer_code string, employer_category1 string, "
