@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import DATA_ROOT
 from tessera.functions.editdistance import levenshtein
-from tessera.plans import authorship, catalog, citations, comments, loan_models, loans, sessions
+from tessera.plans import authorship, catalog, citations, comments, loan_models, loans, sessions, search
 
 
 def _dp(a, b):
@@ -95,7 +95,7 @@ def test_global_row_number_is_consistent_after_shuffles(spark):
 def test_search_ranks_follow_tier_then_score(spark, sf_dir):
     from pyspark.sql import Window
 
-    r = catalog.rank_search_results(spark, sf_dir)
+    r = search.rank_search_results(spark, sf_dir)
     w = Window.partitionBy("query_id").orderBy(
         F.when(F.col("tier") == "strict", 0).otherwise(1), F.col("score").desc(), "product_id")
     assert r.withColumn("expect", F.row_number().over(w)).filter(F.col("expect") != F.col("rank")).count() == 0
