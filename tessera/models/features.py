@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,13 @@ def impute_and_assemble(
     inputs = [f"_f_{n}" for n in names]
     assembled = VectorAssembler(inputCols=inputs, outputCol=out).transform(wide).drop(*inputs)
     return assembled, names
+
+
+def level_code(col: str) -> Column:
+    """A number for each text value that keeps the order of the values, from their first six bytes.
+
+    Trees need no more than that order to part the levels, so no list of levels
+    is made. Values that begin alike share a number. Null is -1.
+    """
+    first = F.rpad(F.hex(F.encode(F.col(col), "UTF-8")), 12, "0")
+    return F.when(F.col(col).isNull(), -1.0).otherwise(F.conv(first, 16, 10).cast("double"))

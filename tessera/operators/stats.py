@@ -1,8 +1,8 @@
 """Statistics over long (group, value) tables: exact quantiles, densities, tests.
 
-Exact quantiles come from one range-partitioned global order rather than
-from an aggregate that buffers every value of a group, so a group holding
-a third of all rows is still sorted by many tasks.
+Exact quantiles come from one range-partitioned order of counted values
+rather than from an aggregate that buffers every value of a group, so a
+group holding a third of all rows is still sorted by many tasks.
 """
 
 from __future__ import annotations
@@ -16,26 +16,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.ordering import global_row_number
+from tessera.operators.ordering import global_cumsum
 
 
 def exact_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per ``group`` (non-null values).
 
     Returns one row per group with ``n`` and a column ``q<i>`` per requested
-    quantile.  Position of a value = global position minus the group's start.
+    quantile.  Equal values are counted first, so one value that most rows have
+    is one row of the ordering.  Its positions end at the running count minus
+    the group's start.
     """
-    vals = long.filter(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
-    numbered = global_row_number(vals, [F.col(group), F.col("_v")], "_g")
-    starts = numbered.groupBy(group).agg(F.min("_g").alias("_start"), F.count(F.lit(1)).alias("n"))
-    pos = numbered.join(starts, group).withColumn("_p", F.col("_g") - F.col("_start"))
+    counts = long.filter(F.col(value).isNotNull()).groupBy(group, F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    through = global_cumsum(counts, [F.col(group), F.col("_v")], ["rows"])
+    groups = through.groupBy(group).agg(F.min(F.col("cum_rows") - F.col("rows")).alias("_start"), F.sum("rows").alias("n"))
+    pos = through.join(groups, group).withColumn("_last", F.col("cum_rows") - F.col("_start") - 1)
+    pos = pos.withColumn("_first", F.col("_last") - F.col("rows") + 1)
     aggs = []
     for i, q in enumerate(qs):
         h = (F.col("n") - 1) * q
         lo = F.floor(h)
         frac = h - lo
-        at_lo = F.max(F.when(F.col("_p") == lo, F.col("_v")))
-        at_hi = F.max(F.when(F.col("_p") == F.least(lo + 1, F.col("n") - 1), F.col("_v")))
+        at_lo = F.max(F.when(lo.between(F.col("_first"), F.col("_last")), F.col("_v")))
+        above = F.least(lo + 1, F.col("n") - 1)
+        at_hi = F.max(F.when(above.between(F.col("_first"), F.col("_last")), F.col("_v")))
         aggs.append((at_lo, at_hi, F.max(frac), i))
     grouped = pos.groupBy(group).agg(
         F.first("n").alias("n"),
@@ -281,14 +286,16 @@ def hexbin(df: DataFrame, x: str, y: str, gridsize: int = 30) -> DataFrame:
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     """Per group: n, interpolated quartiles, whiskers at the furthest values within 1.5 IQR, outliers."""
     vals = df.select(by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counts = vals.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("rows"))
     q = exact_quantiles(vals, by, "_v", [0.25, 0.5, 0.75]).select(
         by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    j = vals.join(q, by)
+    j = counts.join(q, by)
     agg = j.groupBy(by, "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("_v") >= F.col("q1") - 1.5 * iqr, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= F.col("q3") + 1.5 * iqr, F.col("_v"))).alias("whisker_high"),
     )
     out = j.join(agg.select(by, "whisker_low", "whisker_high"), by).groupBy(by).agg(
-        F.count_if((F.col("_v") < F.col("whisker_low")) | (F.col("_v") > F.col("whisker_high"))).alias("n_outliers"))
+        F.sum(F.when((F.col("_v") < F.col("whisker_low")) | (F.col("_v") > F.col("whisker_high")), F.col("rows")).otherwise(0)).alias(
+            "n_outliers"))
     return agg.join(out, by)

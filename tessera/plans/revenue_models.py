@@ -1,7 +1,7 @@
 """Revenue regression on web-shop sessions with MLlib gradient-boosted trees.
 
-Features: every flattened JSON value (numbers parsed, text label-encoded
-with levels fitted over train and test together), channel, visit number,
+Features: every flattened JSON value (numbers parsed, text numbered in
+its alphabetical order), channel, visit number,
 UTC calendar fields and the named crosses.  Visitor-level splits come from
 a seeded hash of the visitor id, so all sessions of a visitor fall on one
 side.
@@ -14,7 +14,7 @@ import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timeparse import epoch_calendar
+from tessera.models.features import level_code
 from tessera.operators import splits
 from tessera.plans import sessions as S
 from tessera.session import scratch_path
@@ -49,15 +50,7 @@ def session_matrix(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]
     )
     for c in NUMERIC_KEYS:
         flat = flat.withColumn(f"{c}_num", F.coalesce(F.trim(c).try_cast("double"), F.lit(0.0)))
-    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            handleInvalid="keep", stringOrderType="alphabetAsc")
-    indexed = indexer.fit(flat.na.fill("(missing)", CATEGORICAL)).transform(flat.na.fill("(missing)", CATEGORICAL))
-    # Level codes enter the trees as ordered numbers, so high-cardinality
-    # crosses need no categorical bins.
-    indexed = indexed.select(
-        *[c for c in indexed.columns if not c.endswith("_idx")],
-        *[(F.col(f"{c}_idx") + F.lit(0.0)).alias(f"{c}_idx") for c in CATEGORICAL],
-    )
+    indexed = flat.select("*", *[level_code(c).alias(f"{c}_idx") for c in CATEGORICAL])
     names = [f"{c}_num" for c in NUMERIC_KEYS] + ["visit_number"] + CALENDAR + [f"{c}_idx" for c in CATEGORICAL]
     vec = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(
         indexed.withColumn("visit_number", F.col("visit_number").cast("double"))

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.clustering import KMeans, LDA
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover, StringIndexer, Word2Vec
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.linalg import Vectors
 from pyspark.mllib.linalg.distributed import RowMatrix
@@ -23,9 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import STOP_WORDS, WORD_CHAR, word_runs
+from tessera.models.training import BoostedMulticlass
+from tessera.models.word_vectors import context_vectors
 from tessera.operators import splits
 from tessera.plans import authorship as A
 from tessera.plans import catalog as C
+from tessera.plans.comments import with_sentiment
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -87,6 +90,61 @@ def authorship_probabilities(spark: SparkSession, base: str) -> DataFrame:
     return scored
 
 
+#: Columns that the TF-IDF weights of a text are spread over by the hash of the term.
+WEIGHT_COLUMNS = 512
+
+
+def authorship_features(spark: SparkSession, base: str) -> DataFrame:
+    """``id``, ``author`` and the feature vector of every text.
+
+    Pooled word vector, TF-IDF weights, style, dictionary, opinion and tag
+    counts, polarity and subjectivity. What a text lacks counts as zero.
+    """
+    docs = A.texts(spark, base)
+    columns = F.pmod(F.xxhash64("term"), F.lit(WEIGHT_COLUMNS)).cast("int")
+    weights = A.authorship_tfidf(spark, base).groupBy("id", columns.alias("at")).agg(F.sum("weight").alias("weight"))
+    weights = weights.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("at", "weight"))).alias("weights"))
+    sentiment = with_sentiment(docs.select("id", "text"), "text").drop("text")
+    plain = [A.style_features(spark, base), A.dictionary_counts(spark, base), A.opinion_word_counts(spark, base), sentiment]
+    tags = A.tag_counts(spark, base)
+    names = [r["tag"] for r in tags.where("tag is not null").select("tag").distinct().orderBy("tag").collect()]  # a fixed tag set
+    tags = tags.groupBy("id").agg(*[F.sum(F.when(F.col("tag") == t, F.col("n_words"))).alias(f"tag_{i}") for i, t in enumerate(names)])
+    pooled = A.pooled_text_vectors(spark, base)
+    d = A.embeddings(spark, base).where("embedding is not null").select(F.size("embedding")).first()[0]
+    joined = docs.select("id", "author")
+    for part in [*plain, tags, pooled, weights]:
+        joined = joined.join(part.dropDuplicates(["id"]), "id", "left")
+    counts = [c for part in [*plain, tags] for c in part.columns if c != "id"] + ["n_known"]
+    spread = F.transform(F.sequence(F.lit(0), F.lit(WEIGHT_COLUMNS - 1)), lambda i: F.coalesce(F.try_element_at("weights", i), F.lit(0.0)))
+    return joined.select("id", "author", array_to_vector(F.concat(
+        F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in counts]),
+        F.coalesce("vector", F.array_repeat(F.lit(0.0), d)),
+        F.coalesce(spread, F.array_repeat(F.lit(0.0), WEIGHT_COLUMNS)),
+    )).alias("features"))
+
+
+def authorship_boosted_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Boosted trees over all text features; class probabilities for every unlabelled text.
+
+    Saves the feature table, the log loss on the fifth of the labelled texts
+    held out, and the probabilities as CSV (id, ava, bex, cor).
+    """
+    out = scratch_path(spark, "authorship-boosted")
+    authorship_features(spark, base).write.parquet(f"{out}/features")
+    rows = spark.read.parquet(f"{out}/features").withColumn("holdout", splits.key_fraction("id", 42) < 0.2)
+    labelled = rows.where("author is not null")
+    model = BoostedMulticlass(CLASSES, "author", maxDepth=3, maxIter=20, stepSize=0.2, subsamplingRate=0.8, seed=42)
+    model.fit(labelled.where("not holdout"))
+    held = labelled.where("holdout").select(F.monotonically_increasing_id().alias("row"), "author", "features")
+    scored = model.transform(held, "row").join(held.select("row", "author"), "row")
+    truth = F.coalesce(*[F.when(F.col("author") == c, F.col(f"p_{c}")) for c in CLASSES])
+    scored.agg(F.avg(-F.ln(F.greatest(truth, F.lit(1e-15)))).alias("holdout_log_loss")).write.json(f"{out}/metrics")
+    model.transform(rows.where("author is null"), "id").write.parquet(f"{out}/probabilities")
+    result = spark.read.parquet(f"{out}/probabilities")
+    result.toDF("id", *CLASSES).write.option("header", True).csv(f"{out}/submission")
+    return result
+
+
 def authorship_error_report(spark: SparkSession, base: str) -> DataFrame:
     """Held-out texts the authorship model gets wrong, beside truth and prediction."""
     df, lab, model = _fit_authorship(spark, base)
@@ -102,11 +160,13 @@ def authorship_mlp(spark: SparkSession, base: str) -> DataFrame:
     """Dense network (50 and 300 hidden units) over pooled word vectors and the known-word count."""
     docs = A.texts(spark, base)
     pooled = A.pooled_vectors(docs, A.embedding_table(A.vocabulary(docs), A.embeddings(spark, base)))
-    d = 64
+    d = A.embeddings(spark, base).where("embedding is not null").select(F.size("embedding")).first()[0]
+    # The count is far larger than the vector's entries, so its mean is the unit.
+    usual = pooled.agg(F.avg("n_known")).first()[0] or 1.0
     feats = pooled.select(
         "id",
         array_to_vector(F.concat(F.coalesce("vector", F.array_repeat(F.lit(0.0), d)),
-                                 F.array(F.log1p(F.col("n_known").cast("double"))))).alias("features"),
+                                 F.array(F.col("n_known") / F.lit(usual)))).alias("features"),
     )
     df = docs.select("id", "author").join(feats, "id").withColumn("holdout", splits.key_fraction("id", 42) < 0.2)
     lab = StringIndexer(inputCol="author", outputCol="label", stringOrderType="alphabetAsc").fit(
@@ -117,18 +177,9 @@ def authorship_mlp(spark: SparkSession, base: str) -> DataFrame:
     return _class_probs(model.transform(df.filter(F.col("author").isNull()))).select("id", "p_ava", "p_bex", "p_cor")
 
 
-def word2vec_vectors(tokens: DataFrame, col: str, dim: int, window: int, seed: int = 42) -> DataFrame:
-    """(word, vector array<double>) from MLlib Word2Vec, every word kept."""
-    w2v = Word2Vec(inputCol=col, outputCol="_v", vectorSize=dim, windowSize=window, minCount=1, seed=seed,
-                   numPartitions=1, maxIter=5)
-    model = w2v.fit(tokens)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-
-
 def trained_word_vectors(spark: SparkSession, base: str) -> DataFrame:
-    """A 40-dimensional skip-gram vector for every word of the authorship texts (window 3)."""
-    toks = A.texts(spark, base).select("id", word_runs("text").alias("words")).filter(F.col("words").isNotNull())
-    return word2vec_vectors(toks.orderBy("id"), "words", 40, 3)
+    """A 40-dimensional vector for every word of the authorship texts, from the three words on either side."""
+    return context_vectors(A.texts(spark, base).select(word_runs("text").alias("words")), "words", 40, 3)
 
 
 def latent_semantic_components(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
@@ -212,7 +263,7 @@ def _product_texts(spark: SparkSession, base: str) -> DataFrame:
 def product_clusters(spark: SparkSession, base: str, k: int = 30) -> DataFrame:
     """K-means (k = 30) of products over the mean of their trained word vectors."""
     texts = _product_texts(spark, base).select("id", F.filter(F.split("text", r"\s+"), lambda x: x != "").alias("w"))
-    vecs = word2vec_vectors(texts.orderBy("id"), "w", 40, 5)
+    vecs = context_vectors(texts, "w", 40, 5)
     toks = texts.select("id", F.explode("w").alias("word")).join(vecs, "word")
     doc = A.mean_vectors(toks, "id", "vector").select("id", array_to_vector("vector").alias("features"))
     model = KMeans(k=k, seed=42, featuresCol="features", predictionCol="cluster").fit(doc)
