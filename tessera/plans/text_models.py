@@ -265,7 +265,9 @@ def product_clusters(spark: SparkSession, base: str, k: int = 30) -> DataFrame:
     texts = _product_texts(spark, base).select("id", F.filter(F.split("text", r"\s+"), lambda x: x != "").alias("w"))
     vecs = context_vectors(texts, "w", 40, 5)
     toks = texts.select("id", F.explode("w").alias("word")).join(vecs, "word")
-    doc = A.mean_vectors(toks, "id", "vector").select("id", array_to_vector("vector").alias("features"))
+    path = scratch_path(spark, "product-vectors")  # fitting reads the vectors several times
+    A.mean_vectors(toks, "id", "vector").select("id", array_to_vector("vector").alias("features")).write.parquet(path)
+    doc = spark.read.parquet(path)
     model = KMeans(k=k, seed=42, featuresCol="features", predictionCol="cluster").fit(doc)
     out = model.transform(doc).select("id", F.col("cluster").cast("int"))
     return texts.select("id").join(out, "id", "left").select("id", F.coalesce("cluster", F.lit(0)).alias("cluster"))
