@@ -133,7 +133,8 @@ def repeat_by_epochs(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     """``docs`` as the mixture takes them: a row for each epoch of a document, none for those left out."""
     mixed = mix_sources(docs)
     # Rows that repeat an id have to share its epochs, so each gets their mean, rounded.
-    epochs = mixed.groupBy("doc_id").agg(F.round(F.avg("epochs")).cast("int").alias("epochs"))
+    # An epoch count of zero has to go here: a sequence from 1 to 0 counts down and has two elements.
+    epochs = mixed.groupBy("doc_id").agg(F.round(F.avg("epochs")).cast("int").alias("epochs")).where("epochs > 0")
     return (
         docs.join(epochs.withColumnRenamed("doc_id", "mixed_id"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
         .select(*docs.columns, F.explode(F.expr("sequence(1, epochs)")).alias("mixed_epoch"))

@@ -144,6 +144,14 @@ def test_mixture(spark, odd, none):
     assert source_mixture.mix_sources(odd).count() == 10 and source_mixture.mix_sources(none).count() == 0
 
 
+def test_documents_repeat_as_the_mixture_takes_them(spark):
+    docs = spark.createDataFrame([(i, prose(i, 20 + i % 9), "en", "ab"[i % 3 == 0], 1) for i in range(600)], DOCS)
+    mixed = source_mixture.mix_sources(docs).collect()
+    assert any(r.target < r.source_size and r.epochs == 0 for r in mixed)
+    repeated = source_mixture.repeat_by_epochs(spark, docs, "").groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in repeated} == {r.doc_id: r.epochs for r in mixed if r.epochs}
+
+
 def test_archive_round_trip(spark, tmp_path):
     big = "é" * 60
     pages = [(1, "u", "x" * 99), (2, "u", "x" * 99), (3, "a\r\nb", big), (7, None, big), (4, "u", None), (5, "u", ""), (None, "u", "y"), (6, "u", "\r\n\r\n")]
