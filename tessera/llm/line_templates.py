@@ -3,15 +3,18 @@
 Lines such as notices and log entries recur across documents with a few fields
 changed. A line's path in the tree is its number of words and its leading words,
 words with digits counting as one wildcard. The rest of the line is cut into a
-fixed number of segments. Within a leaf a segment that recurs is part of the
-template, any other is a variable field. Lines whose template recurs in many
-documents are removed wherever they appear again.
+fixed number of segments. A template leaves a few of the segments open, and all
+lines of the leaf that agree in the others belong to it, however often the values
+of the open segments recur. Lines whose template recurs in many documents are
+removed wherever they appear again.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import pyarrow as pa
 import xxhash
@@ -22,6 +25,7 @@ from tessera.llm.common import map_batches, saved
 from tessera.sources.tables import read_table
 
 _LINES = "doc bigint, id bigint, line int, leaf bigint, exact bigint, segments array<int>"
+_VARIANTS = "leaf bigint, exact bigint, segments array<int>, n bigint"
 _VARIABLE = re.compile(rb"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*")
 
 
@@ -44,6 +48,30 @@ def line_paths(text: str | None, leading: int, segments: int, least: int) -> Ite
         )
 
 
+def _most_open(n: int, similar: float) -> int:
+    return int(n * (1 - similar) + 1e-9)
+
+
+def open_templates(leaf: int, segments: list[int], similar: float) -> Iterator[int]:
+    """Digests of a line's templates: one for each choice of open segments that leaves the share ``similar`` fixed."""
+    n = len(segments)
+    for k in range(1, _most_open(n, similar) + 1):
+        for places in combinations(range(n), k):
+            fixed = [s for i, s in enumerate(segments) if i not in places]
+            yield _hash(struct.pack(f"<q{k}b{n - k}i", leaf, *places, *fixed))
+
+
+def fixed_blocks(leaf: int, segments: list[int], similar: float) -> Iterator[int]:
+    """Digests of neighbouring segments, one block more than segments can be open.
+
+    Two lines of one template therefore have at least one block in common.
+    """
+    n, most = len(segments), _most_open(len(segments), similar)
+    for i in range(most + 1 if most else 0):
+        block = segments[n * i // (most + 1) : n * (i + 1) // (most + 1)]
+        yield _hash(struct.pack(f"<qb{len(block)}i", leaf, i, *block))
+
+
 def template_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = 10,
     leading: int = 2, segments: int = 8, similar: float = 0.75, least: int = 4,
@@ -51,10 +79,10 @@ def template_lines(
     """Lines to remove: ``doc``, the digest of a row's id and text, and its ``lines``.
 
     A template is recurring if it is found in at least ``min_documents``
-    documents. It stays in the one with the smallest id, so no text is lost from
-    the corpus. A line belongs to a template with variable fields only if at
-    least the share ``similar`` of its segments recurs in its leaf; otherwise
-    only the same line, up to words with digits, counts. Lines of under
+    documents. It stays in the one with the smallest id, unless the line there
+    also belongs to a template that an earlier document has. A template is a
+    line up to words with digits, or the lines of a leaf that agree in at least
+    the share ``similar`` of their segments, the same for all. Lines of under
     ``least`` words are left alone, and so are null and empty texts.
     """
 
@@ -75,21 +103,12 @@ def template_lines(
     # Most leaves have too few lines for a recurring template and end here.
     leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents).select("leaf")
     lines = saved(lines.join(leaves, "leaf", "left_semi"), "shared-lines")
-    variants = lines.groupBy("leaf", "exact").agg(F.first("segments").alias("segments"))
-    parts = variants.select("leaf", "exact", F.posexplode("segments").alias("at", "segment"))
-    recurring = parts.groupBy("leaf", "at", "segment").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    general = (
-        parts.join(recurring, ["leaf", "at", "segment"], "left")
-        .groupBy("leaf", "exact").agg(
-            F.avg(F.col("uses").isNotNull().cast("int")).alias("same"),
-            F.sort_array(F.collect_list(F.when(F.col("uses").isNotNull(), F.struct("at", "segment")))).alias("constant"),
-        )
-        .where(F.col("same") >= similar).select("leaf", "exact", F.xxhash64("leaf", "constant").alias("general"))
-    )
-    named = (
-        lines.join(general, ["leaf", "exact"], "left")
-        .select("doc", "id", "line", F.coalesce("general", F.xxhash64("leaf", "exact")).alias("template"))
-    )
+    variants = saved(lines.groupBy("leaf", "exact").agg(F.first("segments").alias("segments"), F.count(F.lit(1)).alias("n")), "line-variants")
+    same = variants.where(F.col("n") >= min_documents).select("leaf", "exact", F.xxhash64("leaf", "exact").alias("template"))
+    # Few lines share a block with another, and only those can share a template with open segments.
+    near = _grouped(variants, fixed_blocks, similar, min_documents).drop("template").dropDuplicates(["leaf", "exact"])
+    alike = _grouped(near, open_templates, similar, min_documents).select("leaf", "exact", "template").distinct()
+    named = lines.join(same.unionByName(alike), ["leaf", "exact"]).select("doc", "id", "line", "template")
     spread = (
         named.groupBy("template", "doc").agg(F.min("id").alias("id")).groupBy("template")
         .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("id", "doc")).alias("first")).where(F.col("documents") >= min_documents)
@@ -100,6 +119,27 @@ def template_lines(
     )
 
 
+def _grouped(variants: DataFrame, keys: Callable[[int, list[int], float], Iterator[int]], similar: float, min_lines: int) -> DataFrame:
+    """``variants`` with each ``template``, a group of two or more that share a key and stand for ``min_lines`` lines.
+
+    Keys with the same members give the same template.
+    """
+
+    def build():
+        def step(batch: pa.RecordBatch) -> Iterator[dict]:
+            rows = [(*row, key) for row in zip(*(c.to_pylist() for c in batch.columns)) for key in keys(row[0], row[2], similar)]
+            if rows:
+                yield dict(zip(("leaf", "exact", "segments", "n", "key"), zip(*rows)))
+
+        return step
+
+    keyed = saved(map_batches(variants.select("leaf", "exact", "segments", "n"), build, f"{_VARIANTS}, key bigint"), "line-keys")
+    groups = keyed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("n").alias("lines"), F.xxhash64(F.first("leaf"), F.bit_xor("exact"), F.count(F.lit(1))).alias("template")
+    ).where((F.col("members") > 1) & (F.col("lines") >= min_lines))
+    return keyed.join(groups.select("key", "template"), "key").drop("key")
+
+
 def _row_digest(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 

@@ -189,6 +189,17 @@ def test_recurring_lines_go(spark, odd, none):
     assert line_templates.drop_template_lines(none).count() == 0
 
 
+def test_lines_with_two_recurring_fields_go(spark):
+    # Every name and every city recurs, but no more than four documents have the same two.
+    notice = "Please note that our guest {} has safely arrived in {} and will stay for the night"
+    names, cities = ["Anna", "Bruno", "Clara", "David", "Edith"], ["Bern", "Cologne", "Dublin", "Essen", "Florence"]
+    lines = [notice.format(names[i % 5], cities[i // 5 % 5]) for i in range(100)]
+    docs = spark.createDataFrame([(i, f"{prose(i)}\n{line}", "en", "a", 1) for i, line in enumerate(lines)], DOCS)
+    got = by_id(line_templates.drop_template_lines(docs))
+    assert got[0].text == f"{prose(0)}\n{lines[0]}"
+    assert all(got[i].text == prose(i) for i in range(1, 100))
+
+
 def best_packing(items, capacity):
     best = [len(items)]
 
