@@ -6,7 +6,8 @@ words with digits counting as one wildcard. The rest of the line is cut into a
 fixed number of segments. A template leaves a few of the segments open, and all
 lines of the leaf that agree in the others belong to it, however often the values
 of the open segments recur. Lines whose template recurs in many documents are
-removed wherever they appear again.
+removed wherever they appear again. A long line hardly recurs by chance, so two
+documents are enough for it. Very short lines are only compared as a whole.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import map_batches, saved
 from tessera.sources.tables import read_table
 
-_LINES = "doc bigint, id bigint, line int, leaf bigint, exact bigint, segments array<int>"
-_VARIANTS = "leaf bigint, exact bigint, segments array<int>, n bigint"
+_LINES = "doc bigint, id bigint, line int, needed int, leaf bigint, exact bigint, segments array<int>"
+_VARIANTS = "leaf bigint, exact bigint, segments array<int>, needed int, n bigint"
 _VARIABLE = re.compile(rb"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*")
 
 
@@ -33,16 +34,27 @@ def _hash(data: bytes) -> int:
     return int.from_bytes(xxhash.xxh64_digest(data), "big", signed=True)
 
 
-def line_paths(text: str | None, leading: int, segments: int, least: int) -> Iterator[tuple[int, int, int, list[int]]]:
-    """Line number, leaf, digest of the masked line and its segments, for lines of at least ``least`` words."""
+def line_paths(
+    text: str | None, leading: int, segments: int, least: int, long: int, min_documents: int, min_documents_long: int
+) -> Iterator[tuple[int, int, int, int, list[int]]]:
+    """Line number, documents needed, leaf, digest of the masked line and its segments, for every line with a word.
+
+    Lines of under ``least`` words keep their digits and have no segments.
+    """
     for number, line in enumerate((text or "").encode("utf-8", "replace").split(b"\n")):
-        words = _VARIABLE.sub(b"<*>", line).split()
+        words = line.split()
+        if not words:
+            continue
         if len(words) < least:
+            whole = _hash(b" ".join(words))
+            yield number, min_documents, whole, whole, []
             continue
+        words = _VARIABLE.sub(b"<*>", line).split()
         rest, n = words[leading:], min(segments, max(len(words) - leading, 0))
         cuts = [len(rest) * i // n for i in range(n + 1)] if n else []
         yield (
-            number, _hash(b"%d %s" % (len(words), b" ".join(words[:leading]))), _hash(b" ".join(words)),
+            number, min_documents_long if len(words) >= long else min_documents,
+            _hash(b"%d %s" % (len(words), b" ".join(words[:leading]))), _hash(b" ".join(words)),
             # Only segments of one leaf are compared, so 32 bits tell them apart.
             [_hash(b" ".join(rest[a:b])) >> 32 for a, b in zip(cuts, cuts[1:])],
         )
@@ -75,15 +87,18 @@ def fixed_blocks(leaf: int, segments: list[int], similar: float) -> Iterator[int
 def template_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = 10,
     leading: int = 2, segments: int = 8, similar: float = 0.75, least: int = 4,
+    long: int = 20, min_documents_long: int = 2,
 ) -> DataFrame:
     """Lines to remove: ``doc``, the digest of a row's id and text, and its ``lines``.
 
     A template is recurring if it is found in at least ``min_documents``
-    documents. It stays in the one with the smallest id, unless the line there
-    also belongs to a template that an earlier document has. A template is a
-    line up to words with digits, or the lines of a leaf that agree in at least
-    the share ``similar`` of their segments, the same for all. Lines of under
-    ``least`` words are left alone, and so are null and empty texts.
+    documents, or in ``min_documents_long`` if its lines have ``long`` words or
+    more. It stays in the one with the smallest id, unless the line there also
+    belongs to a template that an earlier document has. A template is a line up
+    to words with digits, or the lines of a leaf that agree in at least the
+    share ``similar`` of their segments, the same for all. For lines of under
+    ``least`` words only the same line counts, digits included. Blank lines are
+    left alone, and so are null and empty texts.
     """
 
     def build():
@@ -91,27 +106,28 @@ def template_lines(
             rows = [
                 (doc, key, *path)
                 for doc, key, text in zip(*(c.to_pylist() for c in batch.columns))
-                for path in line_paths(text, leading, segments, least)
+                for path in line_paths(text, leading, segments, least, long, min_documents, min_documents_long)
             ]
             if rows:
-                yield dict(zip(("doc", "id", "line", "leaf", "exact", "segments"), zip(*rows)))
+                yield dict(zip(("doc", "id", "line", "needed", "leaf", "exact", "segments"), zip(*rows)))
 
         return step
 
     lines = saved(map_batches(docs.select(_row_digest(id_col, text_col).alias("doc"), F.col(id_col).cast("long").alias("id"), F.col(text_col)), build, _LINES), "lines")
 
     # Most leaves have too few lines for a recurring template and end here.
-    leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents).select("leaf")
+    leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed")).where("n >= needed").select("leaf")
     lines = saved(lines.join(leaves, "leaf", "left_semi"), "shared-lines")
-    variants = saved(lines.groupBy("leaf", "exact").agg(F.first("segments").alias("segments"), F.count(F.lit(1)).alias("n")), "line-variants")
-    same = variants.where(F.col("n") >= min_documents).select("leaf", "exact", F.xxhash64("leaf", "exact").alias("template"))
+    variants = saved(lines.groupBy("leaf", "exact").agg(F.first("segments").alias("segments"), F.min("needed").alias("needed"), F.count(F.lit(1)).alias("n")), "line-variants")
+    same = variants.where("n >= needed").select("leaf", "exact", F.xxhash64("leaf", "exact").alias("template"))
     # Few lines share a block with another, and only those can share a template with open segments.
-    near = _grouped(variants, fixed_blocks, similar, min_documents).drop("template").dropDuplicates(["leaf", "exact"])
-    alike = _grouped(near, open_templates, similar, min_documents).select("leaf", "exact", "template").distinct()
-    named = lines.join(same.unionByName(alike), ["leaf", "exact"]).select("doc", "id", "line", "template")
+    near = _grouped(variants, fixed_blocks, similar).drop("template").dropDuplicates(["leaf", "exact"])
+    alike = _grouped(near, open_templates, similar).select("leaf", "exact", "template").distinct()
+    named = lines.join(same.unionByName(alike), ["leaf", "exact"]).select("doc", "id", "line", "needed", "template")
     spread = (
-        named.groupBy("template", "doc").agg(F.min("id").alias("id")).groupBy("template")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("id", "doc")).alias("first")).where(F.col("documents") >= min_documents)
+        named.groupBy("template", "doc").agg(F.min("id").alias("id"), F.min("needed").alias("needed")).groupBy("template")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("needed").alias("needed"), F.min(F.struct("id", "doc")).alias("first"))
+        .where("documents >= needed").select("template", "first")
     )
     return (
         named.join(spread, "template").where("doc != first.doc")
@@ -119,8 +135,8 @@ def template_lines(
     )
 
 
-def _grouped(variants: DataFrame, keys: Callable[[int, list[int], float], Iterator[int]], similar: float, min_lines: int) -> DataFrame:
-    """``variants`` with each ``template``, a group of two or more that share a key and stand for ``min_lines`` lines.
+def _grouped(variants: DataFrame, keys: Callable[[int, list[int], float], Iterator[int]], similar: float) -> DataFrame:
+    """``variants`` with each ``template``, a group of two or more that share a key and stand for enough lines.
 
     Keys with the same members give the same template.
     """
@@ -129,14 +145,15 @@ def _grouped(variants: DataFrame, keys: Callable[[int, list[int], float], Iterat
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
             rows = [(*row, key) for row in zip(*(c.to_pylist() for c in batch.columns)) for key in keys(row[0], row[2], similar)]
             if rows:
-                yield dict(zip(("leaf", "exact", "segments", "n", "key"), zip(*rows)))
+                yield dict(zip(("leaf", "exact", "segments", "needed", "n", "key"), zip(*rows)))
 
         return step
 
-    keyed = saved(map_batches(variants.select("leaf", "exact", "segments", "n"), build, f"{_VARIANTS}, key bigint"), "line-keys")
+    keyed = saved(map_batches(variants.select("leaf", "exact", "segments", "needed", "n"), build, f"{_VARIANTS}, key bigint"), "line-keys")
     groups = keyed.groupBy("key").agg(
-        F.count(F.lit(1)).alias("members"), F.sum("n").alias("lines"), F.xxhash64(F.first("leaf"), F.bit_xor("exact"), F.count(F.lit(1))).alias("template")
-    ).where((F.col("members") > 1) & (F.col("lines") >= min_lines))
+        F.count(F.lit(1)).alias("members"), F.sum("n").alias("lines"), F.min("needed").alias("needed"),
+        F.xxhash64(F.first("leaf"), F.bit_xor("exact"), F.count(F.lit(1))).alias("template")
+    ).where("members > 1 and lines >= needed")
     return keyed.join(groups.select("key", "template"), "key").drop("key")
 
 

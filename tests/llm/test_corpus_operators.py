@@ -183,12 +183,25 @@ def test_recurring_lines_go(spark, odd, none):
     rows = [(i, f"{prose(i)}\n{notice.format(i, WORDS[i % 9])}\nshort line", "en", "a", 1) for i in range(30)]
     got = by_id(line_templates.drop_template_lines(spark.createDataFrame(rows, DOCS)))
     assert got[0].text == rows[0][1]
-    assert all(got[i].text == f"{prose(i)}\nshort line" for i in range(1, 30))
-    same = line_templates.drop_template_lines(odd)
-    assert same.columns == odd.columns and sorted(same.collect(), key=str) == sorted(odd.collect(), key=str)
+    assert all(got[i].text == prose(i) for i in range(1, 30))
+    # Long lines stay in the first document that has them; a missing id comes before all others.
+    cut = line_templates.drop_template_lines(odd)
+    left = {5: "", 6: "\n".join(prose(i) for i in range(300) if i not in (1, 2)), 7: ""}
+    expected = [tuple(left.get(r.doc_id, v) if c == "text" else v for c, v in zip(odd.columns, r)) for r in odd.collect()]
+    assert cut.columns == odd.columns and sorted(map(tuple, cut.collect()), key=str) == sorted(expected, key=str)
     assert line_templates.drop_template_lines(none).count() == 0
 
 
+def test_long_and_very_short_lines_go(spark):
+    passage, saying = prose("passage", 55), prose("saying", 8)
+    extra = {i: [f"Page {i}", "All rights reserved."] + [passage, saying] * (i in (3, 7)) for i in range(12)}
+    docs = spark.createDataFrame([(i, "\n".join([prose(i), "", *own]), "en", "a", 1) for i, own in extra.items()], DOCS)
+    got = by_id(line_templates.drop_template_lines(docs))
+    for i, own in extra.items():
+        gone = ["All rights reserved."] * (i > 0) + [passage] * (i == 7)
+        assert got[i].text == "\n".join([prose(i), "", *[x for x in own if x not in gone]])
+
+
 def test_lines_with_two_recurring_fields_go(spark):
     # Every name and every city recurs, but no more than four documents have the same two.
     notice = "Please note that our guest {} has safely arrived in {} and will stay for the night"
