@@ -40,7 +40,14 @@ def level_code(col: str) -> Column:
     """A number for each text value that keeps the order of the values, from their first six bytes.
 
     Trees need no more than that order to part the levels, so no list of levels
-    is made. Values that begin alike share a number. Null is -1.
+    is made. Values that begin alike share a number; ``level_hash`` tells them
+    apart. Null is -1.
     """
     first = F.rpad(F.hex(F.encode(F.col(col), "UTF-8")), 12, "0")
     return F.when(F.col(col).isNull(), -1.0).otherwise(F.conv(first, 16, 10).cast("double"))
+
+
+def level_hash(col: str) -> Column:
+    """A number for each text value from all of it, in no order. Null is -1."""
+    # A double holds whole numbers of 53 bits exactly.
+    return F.when(F.col(col).isNull(), -1.0).otherwise(F.pmod(F.xxhash64(col), F.lit(2**53)).cast("double"))

@@ -1,7 +1,7 @@
 """Revenue regression on web-shop sessions with MLlib gradient-boosted trees.
 
 Features: every flattened JSON value (numbers parsed, text numbered in
-its alphabetical order), channel, visit number,
+its alphabetical order and by a hash of the whole value), channel, visit number,
 UTC calendar fields and the named crosses.  Visitor-level splits come from
 a seeded hash of the visitor id, so all sessions of a visitor fall on one
 side.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timeparse import epoch_calendar
-from tessera.models.features import level_code
+from tessera.models.features import level_code, level_hash
 from tessera.operators import splits
 from tessera.plans import sessions as S
 from tessera.session import scratch_path
@@ -50,8 +50,8 @@ def session_matrix(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]
     )
     for c in NUMERIC_KEYS:
         flat = flat.withColumn(f"{c}_num", F.coalesce(F.trim(c).try_cast("double"), F.lit(0.0)))
-    indexed = flat.select("*", *[level_code(c).alias(f"{c}_idx") for c in CATEGORICAL])
-    names = [f"{c}_num" for c in NUMERIC_KEYS] + ["visit_number"] + CALENDAR + [f"{c}_idx" for c in CATEGORICAL]
+    indexed = flat.select("*", *[level_code(c).alias(f"{c}_idx") for c in CATEGORICAL], *[level_hash(c).alias(f"{c}_hash") for c in CATEGORICAL])
+    names = [f"{c}_num" for c in NUMERIC_KEYS] + ["visit_number"] + CALENDAR + [f"{c}_{k}" for k in ("idx", "hash") for c in CATEGORICAL]
     vec = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(
         indexed.withColumn("visit_number", F.col("visit_number").cast("double"))
     )

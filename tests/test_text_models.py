@@ -3,12 +3,13 @@
 import os
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tessera.models.features import level_code
+from tessera.models.features import level_code, level_hash
 from tessera.models.word_vectors import context_vectors
 from tessera.operators.stats import exact_quantiles
-from tessera.plans import text_models
+from tessera.plans import revenue_models, sessions, text_models
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,17 @@ def test_level_codes_keep_the_order(spark):
     values = ["", "Chrome", "Edge", "a", "b", "été", None]
     rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", level_code("v").alias("code")).orderBy("code").collect()
     assert [r.v for r in rows] == [None, *values[:-1]]
+
+
+def test_session_features_tell_whole_crosses_apart(spark, sf_dir):
+    matrix, names = revenue_models.session_matrix(spark, sf_dir)
+    crosses = sessions.with_crosses(sessions.flatten_sessions(sessions.sessions(spark, sf_dir), ["channel_grouping"]))
+    slots = [i for i, n in enumerate(names) if n.removesuffix("_hash").removesuffix("_idx") == "source_country"]
+    codes = matrix.select(vector_to_array("features").alias("f")).select(*[F.col("f")[i] for i in slots]).distinct().count()
+    assert codes == crosses.select("source_country").distinct().count()
+
+
+def test_level_hashes_use_the_whole_value(spark):
+    rows = spark.createDataFrame([("organic-a",), ("organic-b",), ("organic-b",), (None,)], "v string").select(level_hash("v").alias("code")).collect()
+    codes = [r.code for r in rows]
+    assert codes[1] == codes[2] and len(set(codes)) == 3 and codes[3] == -1
