@@ -8,6 +8,7 @@ form, and its digest is joined to the digests of known licences.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,8 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE.
 """
 
-#: Licences by SPDX identifier: full texts, and the notices that stand for them.
-LICENSES: dict[str, tuple[str, ...]] = {
+#: Short licences by SPDX identifier, and the notices that stand for licences.
+_SHORT: dict[str, tuple[str, ...]] = {
     "0BSD": (f"{_ISC_GRANT}.{_ISC_WARRANTY}",),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -48,6 +49,25 @@ LICENSES: dict[str, tuple[str, ...]] = {
     "ISC": (f"{_ISC_GRANT}{_ISC_NOTICE}{_ISC_WARRANTY}", f"ISC License\n{_ISC_GRANT}{_ISC_NOTICE}{_ISC_WARRANTY}"),
     "MIT": (_MIT, f"MIT License\n{_MIT}", f"The MIT License (MIT)\n{_MIT}", "Released under the MIT License.", "SPDX-License-Identifier: MIT"),
 }
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _full_texts() -> dict[str, tuple[str, ...]]:
+    """The texts of the folder ``licenses``, whose names are SPDX identifiers, with ``_`` before a variant.
+
+    Many copies leave out the appendix that tells how to apply the licence, or the line that ends the terms.
+    """
+    texts: dict[str, tuple[str, ...]] = {}
+    for file in sorted((files("tessera.llm") / "licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END)
+        texts[name] = (*texts.get(name, ()), text, *((terms + end, terms) if end else ()))
+    return texts
+
+
+_FULL = _full_texts()
+#: Licences by SPDX identifier: full texts, and the notices that stand for them.
+LICENSES: dict[str, tuple[str, ...]] = {name: _SHORT.get(name, ()) + _FULL.get(name, ()) for name in sorted({*_SHORT, *_FULL})}
 
 #: Spellings that mean the same, each with the one that is kept.
 SPELLINGS = (("licence", "license"), ("authorisation", "authorization"), ("organisation", "organization"), ("http://", "https://"), ("&", " and "))

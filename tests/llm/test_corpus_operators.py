@@ -178,6 +178,18 @@ def test_licenses(spark, odd, none):
     assert license_digests.license_matches(none, license_digests.known_digests(spark)).count() == 0
 
 
+def test_full_license_texts(spark):
+    folder = os.path.join(os.path.dirname(license_digests.__file__), "licenses")
+    texts = {}
+    for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"):
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as f:
+            texts[name] = "Copyright (c) 2021 A. Person\n\n" + " \n".join(f.read().split("\n"))
+    texts["GPL-3.0 terms"] = texts["GPL-3.0"].partition("How to Apply These Terms")[0]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    got = by_id(license_digests.license_matches(docs, license_digests.known_digests(spark)))
+    assert {k: r.license for k, r in got.items()} == {k: k.split()[0] for k in texts}
+
+
 def test_recurring_lines_go(spark, odd, none):
     notice = "Session {} opened for the user {} by the night service at the old gate"
     rows = [(i, f"{prose(i)}\n{notice.format(i, WORDS[i % 9])}\nshort line", "en", "a", 1) for i in range(30)]
