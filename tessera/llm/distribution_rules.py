@@ -142,23 +142,28 @@ def distribution_rules(
     are kept if their two distances from their language's mean add up to at most
     ``limit + allowance / sqrt(n_words)``: the fewer words, the more a histogram
     strays by chance. Under ``least_judged`` words it says too little, and the
-    text is kept. A longer text without any common word is not. The mean takes
-    in every document that passes the base rules. Null and empty texts have no
+    text is kept. A longer text without any common word may be in a language that
+    ``common`` lacks. Its characters alone are compared, with the mean of all
+    languages, and it is kept if there is none. The means take in every document
+    with a language that passes the base rules. Null and empty texts have no
     words and fail.
     """
     rows = saved(text_counts(docs, id_col, text_col, common), "text-counts").withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     ).withColumns({"characters": shares(F.col("characters")), "word_uses": shares(F.col("word_uses"))})
     sizes = {"characters": len(_CLASSES) + 2, "word_uses": max(map(len, common.values())) + 1}
-    means = rows.where("not base_failed and language is not null").groupBy("language").agg(*[
-        F.array_compact(F.array(*[F.avg(F.get(k, F.lit(i))) for i in range(n)])).alias(f"mean_{k}") for k, n in sizes.items()
-    ])
-    # One row for each language.
-    judged = rows.join(F.broadcast(means), "language", "left").withColumns({
+    averages = {k: F.array_compact(F.array(*[F.avg(F.get(k, F.lit(i))) for i in range(n)])).alias(f"mean_{k}") for k, n in sizes.items()}
+    known = rows.where("not base_failed and language is not null")
+    means = known.groupBy("language").agg(*averages.values())
+    overall = known.agg(averages["characters"].alias("overall_characters"))
+    # One row for each language, and one for all.
+    judged = rows.join(F.broadcast(means), "language", "left").crossJoin(F.broadcast(overall)).withColumn(
+        "mean_characters", F.when(F.col("language").isNull(), F.col("overall_characters")).otherwise(F.col("mean_characters"))
+    ).withColumns({
         "character_distance": jensen_shannon(F.col("characters"), F.col("mean_characters")),
         "word_distance": jensen_shannon(F.col("word_uses"), F.col("mean_word_uses")),
     })
-    strayed = F.col("character_distance") + F.col("word_distance")
+    strayed = F.when(F.col("language").isNull(), F.coalesce("character_distance", F.lit(0.0))).otherwise(F.col("character_distance") + F.col("word_distance"))
     near = (F.col("n_words") < least_judged) | F.coalesce(strayed <= limit + allowance / F.sqrt("n_words"), F.lit(False))
     return judged.select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -294,11 +294,12 @@ def test_quality_rules(spark, odd, none):
     repeated = " ".join(WORDS[:9])
     texts = {i: prose(i, 200) for i in range(40)} | {
         50: "a*# | b$% &" * 50, 51: " ".join(f"zq{i}x" for i in range(200)), 52: f"{repeated} x {repeated} y {repeated}\nline\nline\n \n", 53: None, 54: "two words",
+        60: " ".join(random.Random(i).choice(["река", "камень", "свет", "старый", "дом", "мост", "медленно", "зелёный"]) for i in range(120)) + ".",
     }
     got = by_id(distribution_rules.distribution_rules(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
     for key, text in texts.items():
         assert tuple(got[key])[1:6] == plain_counts(text)
-    assert all(got[i].kept for i in range(40))
+    assert all(got[i].kept for i in [*range(40), 60])
     assert not any(got[i].kept for i in range(50, 55)) and got[52].base_failed and not got[51].base_failed
     assert distribution_rules.distribution_rules(odd).count() == 10 and distribution_rules.distribution_rules(none).count() == 0
 
