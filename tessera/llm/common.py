@@ -14,6 +14,9 @@ from tessera.session import scratch_path
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Rows that a batch function gets at once.
+_ROWS = 500
+
 
 def word_count(text: Column) -> Column:
     """Number of words of a text; null has none."""
@@ -35,15 +38,17 @@ def map_batches(df: DataFrame, build: Callable[[], Callable[[pa.RecordBatch], It
     """Run a batch function over ``df``, its state made anew in every task.
 
     ``build`` returns a function that turns one Arrow batch into any number of
-    dictionaries of column lists.
+    dictionaries of column lists. It gets few rows at a time, so the Python
+    values it makes of them stay small whatever the batch size of the session.
     """
     target = _arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = build()
         for batch in batches:
-            for columns in step(batch):
-                yield pa.RecordBatch.from_pydict(columns, schema=target)
+            for i in range(0, batch.num_rows, _ROWS):
+                for columns in step(batch.slice(i, _ROWS)):
+                    yield pa.RecordBatch.from_pydict(columns, schema=target)
 
     return df.mapInArrow(run, schema)
 

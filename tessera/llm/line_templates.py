@@ -7,7 +7,8 @@ fixed number of segments. A template leaves a few of the segments open, and all
 lines of the leaf that agree in the others belong to it, however often the values
 of the open segments recur. Lines whose template recurs in many documents are
 removed wherever they appear again. A long line hardly recurs by chance, so two
-documents are enough for it. Very short lines are only compared as a whole.
+documents are enough for it. Very short lines are only compared as a whole, and so
+are rows of a table: what differs between them are the values, not the fields of a notice.
 """
 
 from __future__ import annotations
@@ -39,22 +40,25 @@ def line_paths(
 ) -> Iterator[tuple[int, int, int, int, list[int]]]:
     """Line number, documents needed, leaf, digest of the masked line and its segments, for every line with a word.
 
-    Lines of under ``least`` words keep their digits and have no segments.
+    Lines keep their digits and have no segments if under ``least`` of their
+    words, or under half of them, are free of digits.
     """
     for number, line in enumerate((text or "").encode("utf-8", "replace").split(b"\n")):
         words = line.split()
         if not words:
             continue
-        if len(words) < least:
+        needed = min_documents_long if len(words) >= long else min_documents
+        masked = _VARIABLE.sub(b"<*>", line).split()
+        constant = len(masked) - masked.count(b"<*>")
+        if constant < max(least, len(masked) / 2):
             whole = _hash(b" ".join(words))
-            yield number, min_documents, whole, whole, []
+            yield number, needed, whole, whole, []
             continue
-        words = _VARIABLE.sub(b"<*>", line).split()
+        words = masked
         rest, n = words[leading:], min(segments, max(len(words) - leading, 0))
         cuts = [len(rest) * i // n for i in range(n + 1)] if n else []
         yield (
-            number, min_documents_long if len(words) >= long else min_documents,
-            _hash(b"%d %s" % (len(words), b" ".join(words[:leading]))), _hash(b" ".join(words)),
+            number, needed, _hash(b"%d %s" % (len(words), b" ".join(words[:leading]))), _hash(b" ".join(words)),
             # Only segments of one leaf are compared, so 32 bits tell them apart.
             [_hash(b" ".join(rest[a:b])) >> 32 for a, b in zip(cuts, cuts[1:])],
         )
@@ -96,9 +100,10 @@ def template_lines(
     more. It stays in the one with the smallest id, unless the line there also
     belongs to a template that an earlier document has. A template is a line up
     to words with digits, or the lines of a leaf that agree in at least the
-    share ``similar`` of their segments, the same for all. For lines of under
-    ``least`` words only the same line counts, digits included. Blank lines are
-    left alone, and so are null and empty texts.
+    share ``similar`` of their segments, the same for all. For lines with under
+    ``least`` words free of digits, or with more words that have digits than
+    others, only the same line counts, digits included. Blank lines are left
+    alone, and so are null and empty texts.
     """
 
     def build():

@@ -23,8 +23,6 @@ SENTINELS = (b"<P>", b"<S>", b"<M>")
 #: Order of prefix (0), middle (1), suffix (2) and the sentinels <P> (3), <S> (4), <M> (5) in each form.
 FORMS = {"psm": (3, 0, 4, 2, 5, 1), "spm": (4, 2, 3, 0, 5, 1)}
 
-_ROWS = 200
-
 
 class PieceTable:
     """A text as descriptors (buffer, start, end) over immutable buffers."""
@@ -119,15 +117,13 @@ def fill_in_middle(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def build():
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
-            for i in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(i, _ROWS)
-                keys, rows = part.column(0), []
-                for key, text in zip(keys.to_pylist(), part.column(1).cast(pa.binary()).to_pylist()):
-                    n, form, prefix, middle, table = transformed(text or b"", key, seed, plain, spm)
-                    output = table.text()
-                    rows.append((n, form, prefix, middle, output, table.sha256(), original(output, form).sha256()))
-                n, form, prefix, middle, output, *digests = zip(*rows)
-                yield dict(zip(names, (keys, n, form, prefix, middle, pa.array(output, pa.binary()).view(pa.string()), *digests)))
+            keys, rows = batch.column(0), []
+            for key, text in zip(keys.to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+                n, form, prefix, middle, table = transformed(text or b"", key, seed, plain, spm)
+                output = table.text()
+                rows.append((n, form, prefix, middle, output, table.sha256(), original(output, form).sha256()))
+            n, form, prefix, middle, output, *digests = zip(*rows)
+            yield dict(zip(names, (keys, n, form, prefix, middle, pa.array(output, pa.binary()).view(pa.string()), *digests)))
 
         return step
 
@@ -145,11 +141,9 @@ def restore_texts(examples: DataFrame, output_col: str = "output", form_col: str
 
     def build():
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
-            for i in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(i, _ROWS)
-                forms, outputs = part.column(form_col).to_pylist(), part.column(output_col).cast(pa.binary()).to_pylist()
-                texts = [None if o is None else original(o, f).text() for o, f in zip(outputs, forms)]
-                yield {c: part.column(c) for c in columns} | {"text": pa.array(texts, pa.binary()).view(pa.string())}
+            forms, outputs = batch.column(form_col).to_pylist(), batch.column(output_col).cast(pa.binary()).to_pylist()
+            texts = [None if o is None else original(o, f).text() for o, f in zip(outputs, forms)]
+            yield {c: batch.column(c) for c in columns} | {"text": pa.array(texts, pa.binary()).view(pa.string())}
 
         return step
 

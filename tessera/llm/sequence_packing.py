@@ -115,15 +115,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_i
         encoder = _encoder(model.value)
 
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                rows = [
-                    (key, at // width, at // 4, len(ids[at : at + width]) // 4, ids[at : at + width])
-                    for key, body in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()))
-                    for ids in (body + end,)
-                    for at in range(0, len(ids), width)
-                ]
-                yield dict(zip((id_col, "piece", "start", "length", "ids"), zip(*rows)))
+            rows = [
+                (key, at // width, at // 4, len(ids[at : at + width]) // 4, ids[at : at + width])
+                for key, body in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()))
+                for ids in (body + end,)
+                for at in range(0, len(ids), width)
+            ]
+            yield dict(zip((id_col, "piece", "start", "length", "ids"), zip(*rows)))
 
         return step
 
@@ -250,7 +248,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             yield frame.assign(pack_part=TaskContext.get().partitionId(), pack_rank=rank)
 
     # Ranks count within a task; the tasks' totals, not the pieces, make them global.
-    ranked = saved(pieces.mapInPandas(numbered, f"{_ddl(pieces)}, pack_part int, pack_rank bigint"), "pieces")
+    # Pieces are saved first, so that no task holds both a tokenizer and a process that counts.
+    ranked = saved(saved(pieces, "pieces").mapInPandas(numbered, f"{_ddl(pieces)}, pack_part int, pack_rank bigint"), "ranked-pieces")
     totals = ranked.groupBy("length", "pack_part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("pack_part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = totals.select("length", "pack_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))

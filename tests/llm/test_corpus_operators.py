@@ -214,6 +214,16 @@ def test_long_and_very_short_lines_go(spark):
         assert got[i].text == "\n".join([prose(i), "", *[x for x in own if x not in gone]])
 
 
+def test_rows_of_different_numbers_stay(spark):
+    rng = random.Random(6)
+    values = lambda n: " ".join(str(rng.randint(0, 10**6)) for _ in range(n))
+    header = "Year and quarter with the total of all sales in every region of the country"
+    rows = [[header, values(24), f"North {values(20)}", f"sum of the row {values(8)}", values(5), "1 2 3 4 5"] for _ in range(15)]
+    docs = spark.createDataFrame([(i, "\n".join(own), "en", "a", 1) for i, own in enumerate(rows)], DOCS)
+    got = by_id(line_templates.drop_template_lines(docs))
+    assert all(got[i].text == "\n".join(own[1:5] if i else own) for i, own in enumerate(rows))
+
+
 def test_lines_with_two_recurring_fields_go(spark):
     # Every name and every city recurs, but no more than four documents have the same two.
     notice = "Please note that our guest {} has safely arrived in {} and will stay for the night"
@@ -314,3 +324,20 @@ def test_preferences_separate_held_out_texts(spark, sf_dir, odd, none):
     scores = odd.select(unlabelled.score(preference_quality.features_of("text")).alias("s")).collect()
     assert all(r.s == pytest.approx(0.3) for r in scores)
     assert none.select(preference_quality.features_of("text")).count() == 0
+
+
+def test_pipeline_from_documents_to_sequences(spark, sf_dir):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    kept, texts = docs, {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before = texts or {r.doc_id: r.text for r in docs.collect()}
+        kept = corpus_pipeline.saved(stage(spark, kept, sf_dir), "stage")
+        assert kept.columns == docs.columns
+        texts = {r.doc_id: r.text for r in kept.collect()}
+        assert texts and set(texts) <= set(before), name
+        if name != "line dedup":
+            assert all(before[k] == v for k, v in texts.items())
+    pieces = corpus_pipeline.run(spark, sf_dir).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
+    assert all(r.n == r.end <= 2048 for r in pieces)
