@@ -15,8 +15,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     neighbour of a node to its smallest neighbour, the small star every smaller
     one. The number of edges never grows, and long chains shorten by a constant
     factor in every step. A node's minimum is an aggregate that combines before
-    the shuffle, so a node with very many neighbours does not fill a task. The
-    edges of every step are written to the shared scratch folder.
+    the shuffle and is saved before the edges are joined to it, so Spark can split
+    the edges of a node with very many neighbours. The edges of every step are
+    written to the shared scratch folder.
     """
     now = saved(
         edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct(), "edges"
@@ -24,9 +25,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     seen = _digest(now)
     while True:
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+        low = saved(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")), "lowest")
         large = both.join(low, "u").where("v > u and v != low").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        low = large.groupBy("u").agg(F.min("v").alias("low"))
+        low = saved(large.groupBy("u").agg(F.min("v").alias("low")), "lowest")
         small = (
             large.join(low, "u")
             # Every node keeps its edge to the minimum, and its other smaller neighbours get one too.

@@ -29,12 +29,12 @@ def exact_copies(
     Returns ``id_col``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``, one row for each input row. The longest original text
     stays, then the smallest id; a null id stays only if no other id has that
-    length. Null, empty and blank texts are equal. Rows that repeat the id of
-    the row that stays are all marked as kept. Other columns are ignored.
+    length. Null, empty and blank texts are equal. Of rows that repeat the id of
+    the row that stays only one is marked as kept. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.length(F.coalesce(F.col(text_col), F.lit(""))).alias("chars"), content(F.col(text_col)).alias("body"))
+    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.length(F.coalesce(F.col(text_col), F.lit(""))).alias("chars"), content(F.col(text_col)).alias("body"))
     hashed = rows.withColumn("hash", content_hash(F.encode("body", "UTF-8")))
-    digests = saved(hashed.select("id", "chars", "hash", F.sha2(F.encode("body", "UTF-8"), 256).alias("text_sha256")), "digests")
+    digests = saved(hashed.select("id", "row", "chars", "hash", F.sha2(F.encode("body", "UTF-8"), 256).alias("text_sha256")), "digests")
 
     # Equal contents collapse in each task before the shuffle, however many copies there are.
     shared = digests.groupBy("hash").count().where("count > 1").select("hash")
@@ -42,16 +42,17 @@ def exact_copies(
     collided = saved(contents.groupBy("hash").count().where("count > 1").select("hash"), "collisions")
 
     # The smallest id has the largest complement, so one maximum orders both.
-    best = F.max(F.struct("chars", F.bitwise_not(F.col("id").cast("long")).alias("id"))).alias("best")
+    best = F.max(F.struct("chars", F.bitwise_not(F.col("id").cast("long")).alias("id"), "row")).alias("best")
+    groups = lambda part, keys: part.groupBy(*keys).agg(best, F.count(F.lit(1)).alias("group_size"))
     alone = digests.join(collided, "hash", "left_anti")
     told_apart = hashed.join(collided, "hash", "left_semi").withColumn("text_sha256", F.sha2(F.encode("body", "UTF-8"), 256))
-    out = [
-        part.join(part.groupBy(*keys).agg(best, F.count(F.lit(1)).alias("group_size")), keys)
-        .select("id", F.bitwise_not("best.id").alias("keep_id"), "group_size", "text_sha256")
-        for part, keys in ((alone, ["hash"]), (told_apart, ["hash", "body"]))
+    # Saved groups let Spark split the rows of a very common text when they are joined.
+    joined = [
+        alone.join(saved(groups(alone, ["hash"]), "copy-groups"), "hash").drop("hash"),
+        told_apart.join(groups(told_apart, ["hash", "body"]), ["hash", "body"]).drop("hash", "body"),
     ]
-    return out[0].unionByName(out[1]).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    return joined[0].unionByName(joined[1]).select(
+        F.col("id").alias(id_col), F.bitwise_not("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256"
     )
 
 

@@ -120,19 +120,20 @@ def template_lines(
 
     lines = saved(map_batches(docs.select(_row_digest(id_col, text_col).alias("doc"), F.col(id_col).cast("long").alias("id"), F.col(text_col)), build, _LINES), "lines")
 
-    # Most leaves have too few lines for a recurring template and end here.
-    leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed")).where("n >= needed").select("leaf")
+    # Most leaves have too few lines for a recurring template and end here. What lines are joined to is saved
+    # before: then Spark sees the size of both sides and can split the lines of a very common leaf.
+    leaves = saved(lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed")).where("n >= needed").select("leaf"), "leaves")
     lines = saved(lines.join(leaves, "leaf", "left_semi"), "shared-lines")
     variants = saved(lines.groupBy("leaf", "exact").agg(F.first("segments").alias("segments"), F.min("needed").alias("needed"), F.count(F.lit(1)).alias("n")), "line-variants")
     same = variants.where("n >= needed").select("leaf", "exact", F.xxhash64("leaf", "exact").alias("template"))
     # Few lines share a block with another, and only those can share a template with open segments.
     near = _grouped(variants, fixed_blocks, similar).drop("template").dropDuplicates(["leaf", "exact"])
     alike = _grouped(near, open_templates, similar).select("leaf", "exact", "template").distinct()
-    named = lines.join(same.unionByName(alike), ["leaf", "exact"]).select("doc", "id", "line", "needed", "template")
-    spread = (
+    named = lines.join(saved(same.unionByName(alike), "templates"), ["leaf", "exact"]).select("doc", "id", "line", "needed", "template")
+    spread = saved(
         named.groupBy("template", "doc").agg(F.min("id").alias("id"), F.min("needed").alias("needed")).groupBy("template")
         .agg(F.count(F.lit(1)).alias("documents"), F.min("needed").alias("needed"), F.min(F.struct("id", "doc")).alias("first"))
-        .where("documents >= needed").select("template", "first")
+        .where("documents >= needed").select("template", "first"), "recurring-templates"
     )
     return (
         named.join(spread, "template").where("doc != first.doc")

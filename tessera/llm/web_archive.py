@@ -26,6 +26,8 @@ from tessera.sources.tables import read_table
 # The seekable format: a skippable frame, then 4-byte sizes and a 9-byte footer.
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Frames that one task reads.
+_FRAMES_A_TASK = 16
 INDEX = "bundle string, frame int, start int, length int, record_id bigint"
 
 
@@ -139,11 +141,13 @@ def write_bundles(
     body = F.encode(F.coalesce(F.col(payload_col), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), body.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload"))
-    repeated = (
+    repeated = saved(
         rows.where(F.col("size") >= least).groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("digest", "first")
+        .where("n > 1").select(F.col("digest").alias("shared"), "first"), "repeated-payloads"
     )
-    told = rows.join(repeated, "digest", "left").withColumn("revisit", F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first")))
+    # Small payloads have no partner; their ids spread them over the tasks.
+    shared = F.when(F.col("size") >= least, F.col("digest")).otherwise(F.concat_ws("-", F.lit("small"), "id", "url"))
+    told = rows.join(repeated, shared == F.col("shared"), "left").withColumn("revisit", F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first")))
     root = _uri(folder)
     if root.startswith("file://"):
         fs.LocalFileSystem().create_dir(root.removeprefix("file://"))
@@ -185,6 +189,8 @@ def read_records(index: DataFrame) -> DataFrame:
     stops the job.
     """
     frames = index.groupBy("bundle", "frame").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("places"))
+    # The index is small beside the archives, so its own size must not decide how many tasks read them.
+    tasks = index.select("bundle", "frame").distinct().count() // _FRAMES_A_TASK + 1
 
     def build():
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -197,7 +203,7 @@ def read_records(index: DataFrame) -> DataFrame:
         return step
 
     schema = "record_id bigint, record_type string, payload binary, payload_bytes bigint, payload_digest string, refers_to bigint"
-    return map_batches(frames, build, schema)
+    return map_batches(frames.repartition(tasks, "bundle", "frame"), build, schema)
 
 
 def _told(data: bytes) -> dict:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -56,11 +57,13 @@ def by_id(df, key="doc_id"):
 
 def test_exact_copies(odd, none):
     for content_hash in (F.md5, lambda c: F.lit("all texts collide")):
-        got = by_id(exact_copies.exact_copies(odd, content_hash=content_hash))
-        assert {k: (r.keep_id, r.group_size, r.kept) for k, r in got.items()} == {
-            1: (3, 3, False), 2: (3, 3, False), 3: (3, 3, True), 4: (5, 3, False), 5: (5, 3, True),
-            6: (6, 1, True), 7: (7, 1, True), 8: (8, 1, True), None: (None, 1, True),
-        }
+        rows = exact_copies.exact_copies(odd, content_hash=content_hash).collect()
+        # Of the two rows with id 5 one stays.
+        assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows) == Counter([
+            (1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True), (4, 5, 3, False), (5, 5, 3, True), (5, 5, 3, False),
+            (6, 6, 1, True), (7, 7, 1, True), (8, 8, 1, True), (None, None, 1, True),
+        ])
+        got = {r.doc_id: r for r in rows}
         assert got[8].text_sha256 == hashlib.sha256("ÜberÉa".encode()).hexdigest()
     assert exact_copies.exact_copies(none).count() == 0
 
