@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import encoding, evaluation, splits, stats
 from tessera.operators.profiling import column_summary, profile_table
+from tessera.operators.selection import chi_squared_levels
 from tessera.sources.tables import SCHEMAS, read_table
 
 LOAN_COLUMNS = [f.strip().split(" ")[0] for f in SCHEMAS["loans"].split(",")]
@@ -381,6 +382,16 @@ def loan_kbest_features(spark: SparkSession, base: str, k: int = 5) -> DataFrame
     )
 
 
+CHI_SQUARED_COLUMNS = ["gender", "city_category", "employer_category1", "customer_existing_primary_bank_code", "primary_bank_type",
+                       "contacted", "source", "source_category"]
+
+
+def loan_chi_squared_levels(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Rank all levels of the text columns by the chi-squared statistic against approval, with p-values."""
+    ranked = chi_squared_levels(loans(spark, base), CHI_SQUARED_COLUMNS, "approved")
+    return ranked.withColumn("selected", F.col("rank") <= k)
+
+
 def emi_formula_error(spark: SparkSession, base: str) -> DataFrame:
     """Error of the stated EMI against the annuity formula."""
     df = loans(spark, base).filter(
