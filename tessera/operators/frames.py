@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import scratch_dir
+
 # ----------------------------------------------------------- projections
 
 
@@ -150,6 +152,20 @@ def semi_filter_any(df: DataFrame, key: str, key_tables: Sequence[DataFrame]) ->
     return df.join(keys.distinct(), key, "left_semi")
 
 
+def share_any_key(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` that agree with some row of ``others`` in at least one of ``keys``, each as often as it is there.
+
+    Every key is looked up among distinct values, so no row is multiplied. These
+    are saved first; then Spark can split the rows of a very common value.
+    """
+    scratch_dir(df.sparkSession)
+    out, found = df, F.lit(False)
+    for i, key in enumerate(keys):
+        out = out.join(others.select(key).distinct().withColumn(f"_shared_{i}", F.lit(True)).checkpoint(), key, "left")
+        found = found | F.coalesce(f"_shared_{i}", F.lit(False))
+    return out.where(found).select(df.columns)
+
+
 def attach_pair_attributes(pairs: DataFrame, attrs: DataFrame, key: str, left: str, right: str) -> DataFrame:
     """Join one attribute table to both ends of a pair, suffixing columns _x and _y."""
     cols = [c for c in attrs.columns if c != key]

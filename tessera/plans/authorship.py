@@ -13,9 +13,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.noise import hashed_normals
 from tessera.functions.text import STOP_WORDS, raw_pieces, whitespace_tokens, word_runs
 from tessera.operators.ordering import global_row_number
 from tessera.plans.comments import POLARITY
+from tessera.session import scratch_dir
 from tessera.sources.tables import read_table
 
 CLASSES = ["ava", "bex", "cor"]
@@ -47,7 +49,13 @@ def tfidf(docs: DataFrame, key: str, text: str, min_df: float = 0.01) -> DataFra
     # At most 1 / min_df times the mean distinct terms per document survive
     # the df floor, so the kept-term table is small by construction and is
     # broadcast; a term present in every document then causes no skew.
-    raw = tf.join(F.broadcast(df), "term").withColumn(
+    # Without a floor the table is saved, so Spark can split the rows of such a term.
+    if min_df:
+        df = F.broadcast(df)
+    else:
+        scratch_dir(docs.sparkSession)
+        df = df.checkpoint()
+    raw = tf.join(df, "term").withColumn(
         "raw", (1 + F.ln("tf")) * (1 + F.ln(F.col("N") / F.col("df")))
     )
     norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("raw") ** 2)).alias("_norm"))
@@ -223,6 +231,21 @@ def embedding_table(vocab: DataFrame, emb: DataFrame) -> DataFrame:
     )
 
 
+def sequence_embedding_matrix(spark: SparkSession, base: str, deviation: float = 0.6, seed: int = 42) -> DataFrame:
+    """Starting weights of a text network: the vector of every word id of the padded sequences.
+
+    Words without a known vector get normal noise that depends on the word and
+    the seed alone; id 0, the padding, gets zeros.
+    """
+    table = embedding_lookup(spark, base)
+    noise = hashed_normals(F.col("term"), F.size("vector"), deviation, seed)
+    words = table.select("term_id", "term", "known", F.when(F.col("known"), F.col("vector")).otherwise(noise).alias("vector"))
+    padding = table.limit(1).select(
+        F.lit(0).alias("term_id"), F.lit(None).cast("string").alias("term"), F.lit(False).alias("known"), F.transform("vector", lambda x: F.lit(0.0)).alias("vector")
+    )
+    return padding.unionByName(words)
+
+
 def embedding_lookup(spark: SparkSession, base: str) -> DataFrame:
     """A vector per vocabulary word from the fixed vector table matched by rank; zeros when absent."""
     return embedding_table(vocabulary(texts(spark, base)), embeddings(spark, base))

@@ -11,18 +11,16 @@ import json
 import logging
 import os
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.mllib.linalg import Vectors
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import STOP_WORDS, WORD_CHAR, word_runs
+from tessera.models.decomposition import truncated_svd
 from tessera.models.training import BoostedMulticlass
 from tessera.models.word_vectors import context_vectors
 from tessera.operators import splits
@@ -183,37 +181,13 @@ def trained_word_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latent_semantic_components(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
-    """Truncated SVD of the TF-IDF matrix (uncentred) with document coordinates.
-
-    The right singular vectors come from the term-by-term Gram matrix that
-    ``RowMatrix`` accumulates across partitions; coordinates are a join of
-    each document's weights with the term loadings.
-    """
-    w = A.authorship_tfidf(spark, base)
-    terms = w.select("term").distinct().orderBy("term").collect()
-    index = {r["term"]: i for i, r in enumerate(terms)}
-    n_terms = len(index)
-    idx = spark.createDataFrame([(t, i) for t, i in index.items()], "term string, j int")
-    rows = w.join(F.broadcast(idx), "term").groupBy("id").agg(F.collect_list(F.struct("j", "weight")).alias("e"))
-    vecs = rows.rdd.map(lambda r: Vectors.sparse(n_terms, sorted((x["j"], x["weight"]) for x in r["e"])))
-    svd = RowMatrix(vecs).computeSVD(min(k, n_terms), computeU=False)
-    s = svd.s.toArray()
-    V = svd.V.toArray()
-    names = [t for t, _ in sorted(index.items(), key=lambda x: x[1])]
-    load = []
-    for c in range(V.shape[1]):
-        col = V[:, c]
-        mags = np.abs(col)
-        top = max(range(len(col)), key=lambda j: (round(mags[j], 12), -j))
-        sign = 1.0 if col[top] >= 0 else -1.0
-        load += [(names[j], c + 1, float(sign * col[j])) for j in range(len(col))]
-    loadings = spark.createDataFrame(load, "term string, component int, loading double")
-    sv = spark.createDataFrame([(i + 1, float(x)) for i, x in enumerate(s)], "component int, singular_value double")
-    coords = w.join(loadings, "term").groupBy("id", "component").agg(
-        F.sum(F.col("weight") * F.col("loading")).alias("coordinate"))
-    grid = A.texts(spark, base).select("id").crossJoin(F.broadcast(sv))
-    return grid.join(coords, ["id", "component"], "left").select(
-        "id", "component", "singular_value", F.coalesce("coordinate", F.lit(0.0)).alias("coordinate"))
+    """Truncated SVD of the TF-IDF matrix (uncentred) with document coordinates."""
+    found = truncated_svd(A.authorship_tfidf(spark, base), "id", "term", "weight", k)
+    values = F.array(*[F.lit(v) for v in found.values]).cast("array<double>")
+    documents = A.texts(spark, base).select("id").join(found.coordinates, "id", "left")
+    return documents.select("id", "vector", F.posexplode(values).alias("i", "singular_value")).select(
+        "id", (F.col("i") + 1).alias("component"), "singular_value", F.coalesce(F.get("vector", F.col("i")), F.lit(0.0)).alias("coordinate")
+    )
 
 
 REG_GRID = [0.3, 1.0, 3.0, 10.0]
