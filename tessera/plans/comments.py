@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import letter_runs, map_literal
 from tessera.functions.timeparse import epoch_date, parse_epoch_text
+from tessera.operators.graphs import forest_roots
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -394,3 +395,31 @@ UNIQUE_COMMENT_ROWS_SQL = f"""
 SELECT {', '.join(COMMENT_COLUMNS)} FROM comments
 GROUP BY ALL HAVING count(*) = 1
 """
+
+
+# ------------------------------------------------------- conversations
+
+def conversation_trees(spark: SparkSession, base: str) -> DataFrame:
+    """Size, depth and number of authors of every conversation: a comment that answers no other, and all replies below it."""
+    rows = comments(spark, base)
+    first = rows.groupBy("id").agg(F.min("parent_id").alias("parent_id"))
+    answered = F.when(F.col("parent_id").startswith("t1_"), F.substring("parent_id", 4, 1_000_000))
+    placed = forest_roots(first.select("id", answered.alias("parent")), "id", "parent")
+    sizes = placed.groupBy("root").agg(F.count(F.lit(1)).alias("n_comments"), F.max("depth").alias("max_depth"))
+    authors = rows.where("author != '[deleted]'").select("id", "author").join(placed, "id").groupBy("root").agg(F.count_distinct("author").alias("n_authors"))
+    return sizes.join(authors, "root", "left").select(
+        F.col("root").alias("root_id"), "n_comments", "max_depth", F.coalesce("n_authors", F.lit(0)).cast("bigint").alias("n_authors")
+    )
+
+
+CONVERSATION_TREES_SQL = """
+WITH RECURSIVE c AS (SELECT id, min(parent_id) AS parent_id FROM comments GROUP BY id),
+t AS (
+  SELECT id, id AS root_id, 0 AS depth FROM c WHERE parent_id NOT IN (SELECT 't1_' || id FROM c)
+  UNION ALL
+  SELECT c.id, t.root_id, t.depth + 1 FROM c JOIN t ON c.parent_id = 't1_' || t.id
+)
+SELECT root_id, count(DISTINCT id) AS n_comments, max(depth) AS max_depth,
+       count(DISTINCT author) FILTER (WHERE author <> '[deleted]') AS n_authors
+FROM t JOIN comments USING (id) GROUP BY root_id
+"""
