@@ -86,12 +86,11 @@ def truncated_svd(
     width = names.count()
     start = names.withColumn("new", hashed_normals(F.col(column), F.lit(min(block, max(width, 1)))))
     # ``q`` are all vectors so far and ``w`` is their product with the matrix and its transpose.
-    basis = start.withColumns({"q": F.array().cast("array<double>"), "w": F.array().cast("array<double>")})
+    basis = start.withColumns({"q": F.array().cast("array<double>"), "w": F.array().cast("array<double>")}).checkpoint()
     size, scores, values = 0, np.zeros((0, 0)), np.zeros(0)
     for _ in range(rounds if width else 0):
-        basis = basis.checkpoint()
         added = _orthogonal(_products_of(basis, "q", "new"), size)
-        first = basis.withColumn("new", _times(F.concat("q", "new"), added)).checkpoint()
+        first = basis.withColumn("new", _times(F.concat("q", "new"), added))
         # The second pass removes what rounding has left in the directions of ``q``.
         added = _orthogonal(_products_of(first, "q", "new"), size)[:, : width - size]
         fresh = first.select(column, "q", "w", _times(F.concat("q", "new"), added).alias("vector")).checkpoint()
