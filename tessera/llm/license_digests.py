@@ -71,7 +71,8 @@ LICENSES: dict[str, tuple[str, ...]] = {name: _SHORT.get(name, ()) + _FULL.get(n
 
 #: Spellings that mean the same, each with the one that is kept.
 SPELLINGS = (("licence", "license"), ("authorisation", "authorization"), ("organisation", "organization"), ("http://", "https://"), ("&", " and "))
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved\W*$"
+#: Without a copyright sign it takes a year to tell such a line from one of the licence that begins alike.
+_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright[ \t]*(?:\(c\)|©)|©)[^\n]*|(?:copyright\b|\(c\))[^\n]*\d{4}[^\n]*)$|^[^\p{L}\p{N}\n]*all rights reserved\W*$"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -97,20 +98,21 @@ def known_digests(spark: SparkSession, licenses: Mapping[str, Sequence[str]] = L
 def license_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Known licences that each document is, or has as a line.
 
-    Returns one row for each id: ``license`` if the entire text is a known one,
+    Returns one row for each row of ``docs``, also where ids are null or repeat:
+    ``id_col``, ``license`` if the entire text is a known one,
     else null, and ``notices``, the sorted licences whose text is one of its
     lines. Null and empty texts match nothing. ``known`` is a list that people
     keep, small enough to be sent to every executor.
     """
-    lines = docs.select(F.col(id_col), canonical_lines(F.col(text_col)).alias("lines"))
+    lines = docs.select(F.col(id_col), F.monotonically_increasing_id().alias("row"), canonical_lines(F.col(text_col)).alias("lines"))
     texts = lines.select(
-        id_col, F.explode(F.array_append(F.transform("lines", lambda x: F.struct(x.alias("body"), F.lit(False).alias("entire"))), F.struct(whole(F.col("lines")).alias("body"), F.lit(True).alias("entire")))).alias("text")
+        id_col, "row", F.explode(F.array_append(F.transform("lines", lambda x: F.struct(x.alias("body"), F.lit(False).alias("entire"))), F.struct(whole(F.col("lines")).alias("body"), F.lit(True).alias("entire")))).alias("text")
     )
-    found = texts.select(id_col, "text.entire", F.sha2("text.body", 256).alias("digest")).join(F.broadcast(known), "digest", "left")
-    return found.groupBy(id_col).agg(
+    found = texts.select(id_col, "row", "text.entire", F.sha2("text.body", 256).alias("digest")).join(F.broadcast(known), "digest", "left")
+    return found.groupBy(id_col, "row").agg(
         F.max(F.when(F.col("entire"), F.col("license"))).alias("license"),
         F.sort_array(F.collect_set(F.when(~F.col("entire"), F.col("license")))).alias("notices"),
-    )
+    ).drop("row")
 
 
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:

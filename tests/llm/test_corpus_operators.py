@@ -181,6 +181,15 @@ def test_licenses(spark, odd, none):
     assert license_digests.license_matches(none, license_digests.known_digests(spark)).count() == 0
 
 
+def test_licenses_of_rows_without_an_own_id(spark):
+    mit = license_digests.LICENSES["MIT"][0]
+    texts = [(None, f"Copyright (c) Example, Inc. and its affiliates.\n{mit}"), (None, "prose"), (1, "© Some Person\n" + mit), (1, "Released under the MIT License.\nprose"), (1, "prose")]
+    got = license_digests.license_matches(spark.createDataFrame(texts, "doc_id long, text string"), license_digests.known_digests(spark)).collect()
+    assert Counter((r.doc_id, r.license, tuple(r.notices)) for r in got) == Counter(
+        [(None, "MIT", ()), (None, None, ()), (1, "MIT", ()), (1, None, ("MIT",)), (1, None, ())]
+    )
+
+
 def test_full_license_texts(spark):
     folder = os.path.join(os.path.dirname(license_digests.__file__), "licenses")
     texts = {}
