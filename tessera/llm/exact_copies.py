@@ -37,7 +37,7 @@ def exact_copies(
     digests = saved(hashed.select("id", "row", "chars", "hash", F.sha2(F.encode("body", "UTF-8"), 256).alias("text_sha256")), "digests")
 
     # Equal contents collapse in each task before the shuffle, however many copies there are.
-    shared = digests.groupBy("hash").count().where("count > 1").select("hash")
+    shared = saved(digests.groupBy("hash").count().where("count > 1").select("hash"), "shared-hashes")
     contents = hashed.join(shared, "hash", "left_semi").groupBy("hash", "body").count()
     collided = saved(contents.groupBy("hash").count().where("count > 1").select("hash"), "collisions")
 
