@@ -38,7 +38,8 @@ def exact_copies(
 
     # Equal contents collapse in each task before the shuffle, however many copies there are.
     shared = saved(digests.groupBy("hash").count().where("count > 1").select("hash"), "shared-hashes")
-    contents = hashed.join(shared, "hash", "left_semi").groupBy("hash", "body").count()
+    # There may be as many shared hashes as texts, so they are never broadcast.
+    contents = hashed.join(shared.hint("merge"), "hash", "left_semi").groupBy("hash", "body").count()
     collided = saved(contents.groupBy("hash").count().where("count > 1").select("hash"), "collisions")
 
     # The smallest id has the largest complement, so one maximum orders both.
