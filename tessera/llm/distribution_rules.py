@@ -131,9 +131,35 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.when(divergence < 0, 0.0).otherwise(divergence))  # rounding can leave less than nothing
 
 
+def _judged_counts(docs: DataFrame, id_col: str, text_col: str, common: Mapping[str, Sequence[str]], min_words: int, max_repeat_percent: int) -> DataFrame:
+    """Counts and histograms of shares, saved, with the outcome of the base rules."""
+    return saved(text_counts(docs, id_col, text_col, common), "text-counts").withColumn(
+        "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    ).withColumns({"characters": shares(F.col("characters")), "word_uses": shares(F.col("word_uses"))})
+
+
+def _means(rows: DataFrame, common: Mapping[str, Sequence[str]]) -> DataFrame:
+    sizes = {"characters": len(_CLASSES) + 2, "word_uses": max(map(len, common.values())) + 1}
+    averages = [F.array_compact(F.array(*[F.avg(F.get(k, F.lit(i))) for i in range(n)])).alias(f"mean_{k}") for k, n in sizes.items()]
+    return rows.where("not base_failed and language is not null").rollup("language").agg(*averages)
+
+
+def language_references(
+    docs: DataFrame, text_col: str = "text", common: Mapping[str, Sequence[str]] = COMMON_WORDS, min_words: int = 20, max_repeat_percent: int = 30
+) -> DataFrame:
+    """Mean histograms of each language, and of all languages in a row without one.
+
+    All texts that pass the base rules and use a common word take part. Save the
+    result, one row for each language, to judge further tables by the same
+    measure. Tables without such a text give no rows.
+    """
+    return _means(_judged_counts(docs.select(F.lit(0).alias("id"), text_col), "id", text_col, common, min_words, max_repeat_percent), common)
+
+
 def distribution_rules(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", common: Mapping[str, Sequence[str]] = COMMON_WORDS,
     min_words: int = 20, max_repeat_percent: int = 30, least_judged: int = 50, limit: float = 0.25, allowance: float = 2.0,
+    references: DataFrame | None = None,
 ) -> DataFrame:
     """Counts, distances and verdict of every document.
 
@@ -142,29 +168,24 @@ def distribution_rules(
     are kept if their two distances from their language's mean add up to at most
     ``limit + allowance / sqrt(n_words)``: the fewer words, the more a histogram
     strays by chance. Under ``least_judged`` words it says too little, and the
-    text is kept. A longer text without any common word may be in a language that
-    ``common`` lacks. Its characters alone are compared, with the mean of all
-    languages, and it is kept if there is none. The means take in every document
-    with a language that passes the base rules. Null and empty texts have no
-    words and fail.
+    text is kept. The means come from ``references``, as ``language_references``
+    returns them for the same ``common``; a text then gets the same verdict in
+    every table. Without them, they are those of ``docs``. A longer text without
+    any common word, or in a language without a mean, is compared by its
+    characters alone with the mean of all languages, and kept if there is none.
+    Null and empty texts have no words and fail.
     """
-    rows = saved(text_counts(docs, id_col, text_col, common), "text-counts").withColumn(
-        "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    ).withColumns({"characters": shares(F.col("characters")), "word_uses": shares(F.col("word_uses"))})
-    sizes = {"characters": len(_CLASSES) + 2, "word_uses": max(map(len, common.values())) + 1}
-    averages = {k: F.array_compact(F.array(*[F.avg(F.get(k, F.lit(i))) for i in range(n)])).alias(f"mean_{k}") for k, n in sizes.items()}
-    known = rows.where("not base_failed and language is not null")
-    means = known.groupBy("language").agg(*averages.values())
-    overall = known.agg(averages["characters"].alias("overall_characters"))
+    rows = _judged_counts(docs, id_col, text_col, common, min_words, max_repeat_percent)
+    references = _means(rows, common) if references is None else references
+    means = references.where("language is not null")
+    overall = references.where("language is null").select(F.col("mean_characters").alias("overall_characters"))
     # One row for each language, and one for all.
-    judged = rows.join(F.broadcast(means), "language", "left").crossJoin(F.broadcast(overall)).withColumn(
-        "mean_characters", F.when(F.col("language").isNull(), F.col("overall_characters")).otherwise(F.col("mean_characters"))
-    ).withColumns({
-        "character_distance": jensen_shannon(F.col("characters"), F.col("mean_characters")),
+    judged = rows.join(F.broadcast(means), "language", "left").join(F.broadcast(overall), how="left").withColumns({
+        "character_distance": jensen_shannon(F.col("characters"), F.coalesce("mean_characters", "overall_characters")),
         "word_distance": jensen_shannon(F.col("word_uses"), F.col("mean_word_uses")),
     })
-    strayed = F.when(F.col("language").isNull(), F.coalesce("character_distance", F.lit(0.0))).otherwise(F.col("character_distance") + F.col("word_distance"))
-    near = (F.col("n_words") < least_judged) | F.coalesce(strayed <= limit + allowance / F.sqrt("n_words"), F.lit(False))
+    strayed = F.coalesce("character_distance", F.lit(0.0)) + F.coalesce("word_distance", F.lit(0.0))
+    near = (F.col("n_words") < least_judged) | (strayed <= limit + allowance / F.sqrt("n_words"))
     return judged.select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & near).alias("kept"), "language", "character_distance", "word_distance",
