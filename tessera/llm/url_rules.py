@@ -91,7 +91,8 @@ def judge_urls(urls: DataFrame, rules: Iterable[Rule], id_col: str, url_col: str
 
     Returns ``id_col``, ``host``, ``path``, ``rule`` and ``verdict``. A null
     url, or one without ``://``, has an empty host and path and fits no rule.
-    Of two rules for the same host and path the one that blocks holds.
+    Of two rules of one length the one with the longer host holds, and of two
+    for the same host and path the one that blocks.
     """
     strictest: dict[tuple[str, str], Rule] = {}
     for rule in sorted(rules, key=lambda r: r.verdict == "block"):
