@@ -36,7 +36,8 @@ CLASSES = ["ava", "bex", "cor"]
 
 #: Hashed terms: wide enough that few share a column, and no list of terms to keep.
 TERM_COLUMNS = 1 << 18
-TOPIC_TERM_COLUMNS = 1 << 16
+#: Fitting topics keeps a weight for every topic and column on the driver, which bounds the columns.
+MOST_TOPIC_COLUMNS = 1 << 16
 
 
 def text_pipeline_stages(text: str = "text") -> list:
@@ -236,12 +237,17 @@ def _product_texts(spark: SparkSession, base: str) -> DataFrame:
 
 def product_clusters(spark: SparkSession, base: str, k: int = 30) -> DataFrame:
     """K-means (k = 30) of products over the mean of their trained word vectors."""
-    texts = _product_texts(spark, base).select("id", F.filter(F.split("text", r"\s+"), lambda x: x != "").alias("w"))
+    return text_clusters(_product_texts(spark, base), k)
+
+
+def text_clusters(texts: DataFrame, k: int) -> DataFrame:
+    """(id, cluster) for every row of (id, text), by the mean vector of its words; a text without words is in cluster 0."""
+    texts = texts.select("id", F.filter(F.split("text", r"\s+"), lambda x: x != "").alias("w"))
     vecs = context_vectors(texts, "w", 40, 5)
     toks = texts.select("id", F.explode("w").alias("word")).join(vecs, "word")
-    path = scratch_path(spark, "product-vectors")  # fitting reads the vectors several times
+    path = scratch_path(texts.sparkSession, "text-vectors")  # fitting reads the vectors several times
     A.mean_vectors(toks, "id", "vector").select("id", array_to_vector("vector").alias("features")).write.parquet(path)
-    doc = spark.read.parquet(path)
+    doc = texts.sparkSession.read.parquet(path)
     model = KMeans(k=k, seed=42, featuresCol="features", predictionCol="cluster").fit(doc)
     out = model.transform(doc).select("id", F.col("cluster").cast("int"))
     return texts.select("id").join(out, "id", "left").select("id", F.coalesce("cluster", F.lit(0)).alias("cluster"))
@@ -249,16 +255,28 @@ def product_clusters(spark: SparkSession, base: str, k: int = 30) -> DataFrame:
 
 def product_topics(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     """Fifty-topic LDA over product word counts; each product's most probable topic."""
-    texts = _product_texts(spark, base)
-    stages = [
+    return text_topics(_product_texts(spark, base), k)
+
+
+def text_topics(texts: DataFrame, k: int) -> DataFrame:
+    """(id, topic, p_topic) for every row of (id, text): the most probable of ``k`` topics, the first on ties."""
+    spark = texts.sparkSession
+    texts = texts.select("id", F.coalesce("text", F.lit("")).alias("text"))
+    words = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="_t", pattern=WORD_CHAR + "+", gaps=False),
-        StopWordsRemover(inputCol="_t", outputCol="_s", stopWords=STOP_WORDS),
-        HashingTF(inputCol="_s", outputCol="features", numFeatures=TOPIC_TERM_COLUMNS),
-    ]
-    counted = Pipeline(stages=stages).fit(texts).transform(texts)
-    lda = LDA(k=k, seed=42, maxIter=20, optimizer="online", subsamplingRate=1.0)
+        StopWordsRemover(inputCol="_t", outputCol="words", stopWords=STOP_WORDS),
+    ]).fit(texts).transform(texts)
+    known = words.select(F.explode("words").alias("w")).agg(F.approx_count_distinct("w")).first()[0]
+    # Four columns a word keep most words apart; the fit takes time for every column, used or not.
+    columns = min(MOST_TOPIC_COLUMNS, 1 << (4 * known + 15).bit_length())
+    path = scratch_path(spark, "word-counts")  # fitting reads the counts in every iteration
+    HashingTF(inputCol="words", outputCol="features", numFeatures=columns).transform(words).select("id", "features").write.parquet(path)
+    counted = spark.read.parquet(path)
+    # Every iteration sees all texts, so early ones may count fully. The default offset suits small
+    # batches; with it, topics hardly leave their random start and all texts share one.
+    lda = LDA(k=k, seed=42, maxIter=20, optimizer="online", subsamplingRate=1.0, learningOffset=1.0)
     dist = lda.fit(counted).transform(counted).select("id", vector_to_array("topicDistribution").alias("d"))
-    # A product without any counted word says nothing: every topic is equally likely.
+    # A text without any counted word says nothing: every topic is equally likely.
     dist = dist.withColumn("d", F.when(F.array_max("d") > 0, F.col("d")).otherwise(F.array_repeat(F.lit(1.0 / k), k)))
     return dist.select(
         "id", (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"), F.array_max("d").alias("p_topic")
