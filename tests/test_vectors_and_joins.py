@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.noise import hashed_normals
 from tessera.models.decomposition import truncated_svd
+from tessera.operators import matching
 from tessera.operators.frames import share_any_key
 from tessera.operators.matching import similar_pairs
 from tessera.plans import authorship, text_models
@@ -88,6 +89,20 @@ def test_similar_pairs_equal_brute_force(spark):
         assert {(r.id, r.other_id): r.similarity for r in got} == pytest.approx({k: v for k, v in expected.items() if v >= least})
 
 
+@pytest.mark.parametrize("block", [1, 7, 100])
+def test_keys_with_frequent_terms_are_scored_in_blocks_and_not_joined(spark, monkeypatch, block):
+    monkeypatch.setattr(matching, "BLOCK_KEYS", block, raising=False)
+    monkeypatch.setattr(matching, "STEP_KEYS", 3, raising=False)
+    # All keys share term 0, and each has one of its own and one in common with few others.
+    rows = [(f"k{i}", t, w) for i in range(20) for t, w in ((0, 0.6), (100 + i, 0.48), (200 + i % 6, 0.64))]
+    pairs = similar_pairs(spark.createDataFrame(rows, "id string, term int, w double"), "id", "term", "w", 0.3)
+    assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    got = [((r.id, r.other_id), r.similarity) for r in pairs.collect()]
+    keys = sorted((f"k{i}", i) for i in range(20))
+    assert len(got) == 190 and dict(got) == pytest.approx(
+        {(a, b): 0.36 + (0.64**2 if i % 6 == j % 6 else 0) for (a, i), (b, j) in itertools.combinations(keys, 2)})
+
+
 def test_rows_that_share_either_key_keep_their_number(spark):
     rows = [(1, 1), (1, 1), (1, 9), (5, 2), (5, 5), (None, 2), (None, None), (7, 7)]
     df = spark.createDataFrame(rows, "a int, b int").withColumn("c", F.lit(0))
